@@ -6,8 +6,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Leading or trailing characters of Unicode category Zs (space separators such as
-# U+0020, U+00A0 and U+3000); tabs and newlines are not in this category.
-_EDGE_SPACE_SEPARATORS = r"^\p{Zs}+|\p{Zs}+$"
+# U+0020, U+00A0 and U+3000); tabs and newlines are not in this category.  The
+# anchors are the very start and end of the text (Java's $ would also match
+# before a final newline).
+_EDGE_SPACE_SEPARATORS = r"\A\p{Zs}+|\p{Zs}+\z"
 
 # A plain ASCII identifier, anchored at the very start and end of the text.
 IDENTIFIER_PATTERN = r"\A[A-Za-z_][A-Za-z0-9_]*\z"

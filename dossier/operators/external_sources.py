@@ -23,3 +23,22 @@ def mart_sources(sources: DataFrame) -> DataFrame:
         J.subtree_json(v, "meta").alias("meta_json"),
         J.subtree_json(v, "tags").alias("tags_json"),
     )
+
+
+# DuckDB statement of mart_sources over the raw tables, used to test the Spark plan.
+MART_SOURCES_SQL = r"""
+SELECT
+    datasource,
+    unique_id,
+    json_extract_string(source, '$.source_name') AS source_name,
+    json_extract_string(source, '$.name') AS name,
+    json_extract_string(source, '$.schema') AS schema_name,
+    json_extract_string(source, '$.database') AS database,
+    json_extract_string(source, '$.description') AS description,
+    json_extract_string(source, '$.identifier') AS identifier,
+    json_extract_string(source, '$.loader') AS loader,
+    CAST(json_extract(source, '$.meta') AS VARCHAR) AS meta_json,
+    CAST(json_extract(source, '$.tags') AS VARCHAR) AS tags_json
+FROM manifest_sources
+WHERE datasource IN (SELECT name FROM registry)
+"""

@@ -117,3 +117,77 @@ def dangling_lineage_parents(edges: DataFrame, nodes: DataFrame, sources: DataFr
         .join(known, ["datasource", "parent_unique_id"], "left_anti")
         .select(*EDGE_COLUMNS)
     )
+
+
+# DuckDB statements over the raw tables, used to test the Spark plans.
+MART_LINEAGE_EDGES_SQL = r"""
+SELECT p.datasource, p.child_id AS child_unique_id, json_extract_string(e.value, '$') AS parent_unique_id
+FROM manifest_parents p, json_each(p.parents) e
+WHERE p.datasource IN (SELECT name FROM registry) AND json_type(p.parents) = 'ARRAY'
+"""
+
+_EDGES_CTE = r"""
+edges AS (
+    SELECT DISTINCT p.datasource, p.child_id AS node, json_extract_string(e.value, '$') AS parent
+    FROM manifest_parents p, json_each(p.parents) e
+    WHERE p.datasource IN (SELECT name FROM registry) AND json_type(p.parents) = 'ARRAY'
+      AND json_extract_string(e.value, '$') IS NOT NULL
+),
+bound AS (
+    SELECT datasource, count(DISTINCT node) AS max_depth FROM edges GROUP BY datasource
+),
+walk(datasource, unique_id, ancestor_id, depth) AS (
+    SELECT datasource, node, parent, 1 FROM edges
+    UNION
+    SELECT w.datasource, w.unique_id, e.parent, w.depth + 1
+    FROM walk w
+    JOIN edges e ON e.datasource = w.datasource AND e.node = w.ancestor_id
+    JOIN bound b ON b.datasource = w.datasource
+    WHERE w.depth < b.max_depth
+),
+closure AS (
+    SELECT datasource, unique_id, ancestor_id, CAST(min(depth) AS INTEGER) AS depth
+    FROM walk GROUP BY datasource, unique_id, ancestor_id
+)
+"""
+
+UPSTREAM_CLOSURE_SQL = "WITH RECURSIVE" + _EDGES_CTE + "SELECT * FROM closure"
+
+DOWNSTREAM_IMPACT_SQL = (
+    "WITH RECURSIVE"
+    + _EDGES_CTE
+    + r""",
+all_edges AS (
+    SELECT p.datasource, p.child_id AS child, json_extract_string(e.value, '$') AS parent
+    FROM manifest_parents p, json_each(p.parents) e
+    WHERE p.datasource IN (SELECT name FROM registry) AND json_type(p.parents) = 'ARRAY'
+),
+ids AS (
+    SELECT datasource, child AS unique_id FROM all_edges
+    UNION
+    SELECT datasource, parent FROM all_edges WHERE parent IS NOT NULL
+)
+SELECT
+    i.datasource,
+    i.unique_id,
+    (SELECT count(DISTINCT a.child) FROM all_edges a
+     WHERE a.datasource = i.datasource AND a.parent = i.unique_id) AS direct_children,
+    (SELECT count(DISTINCT c.unique_id) FROM closure c
+     WHERE c.datasource = i.datasource AND c.ancestor_id = i.unique_id AND c.unique_id <> i.unique_id)
+        AS descendants,
+    CAST(coalesce((SELECT max(c.depth) FROM closure c
+     WHERE c.datasource = i.datasource AND c.ancestor_id = i.unique_id AND c.unique_id <> i.unique_id), 0)
+        AS INTEGER) AS max_depth
+FROM ids i
+"""
+)
+
+DANGLING_LINEAGE_PARENTS_SQL = r"""
+SELECT DISTINCT p.datasource, p.child_id AS child_unique_id, json_extract_string(e.value, '$') AS parent_unique_id
+FROM manifest_parents p, json_each(p.parents) e
+WHERE p.datasource IN (SELECT name FROM registry) AND json_type(p.parents) = 'ARRAY'
+  AND NOT EXISTS (SELECT 1 FROM manifest_nodes n
+                  WHERE n.datasource = p.datasource AND n.unique_id = json_extract_string(e.value, '$'))
+  AND NOT EXISTS (SELECT 1 FROM manifest_sources s
+                  WHERE s.datasource = p.datasource AND s.unique_id = json_extract_string(e.value, '$'))
+"""

@@ -36,3 +36,27 @@ def audit_artifacts(registry: DataFrame, files: DataFrame) -> DataFrame:
         .otherwise(F.lit("stale"))
     )
     return both.select("datasource", "kind", status.alias("status"))
+
+
+# DuckDB statement of the artifact audit over the raw tables, used to test the Spark plan.
+AUDIT_ARTIFACTS_SQL = r"""
+WITH expected AS (
+    SELECT DISTINCT r.name AS datasource, k.kind
+    FROM registry r, (VALUES ('manifest'), ('catalog'), ('meta')) k(kind)
+),
+listed AS (
+    SELECT DISTINCT split_part(path, '/', 1) AS datasource,
+        CASE
+            WHEN path = split_part(path, '/', 1) || '/dbt/manifest.json' THEN 'manifest'
+            WHEN path = split_part(path, '/', 1) || '/dbt/catalog.json' THEN 'catalog'
+            WHEN path = split_part(path, '/', 1) || '/dataset.toml' AND size_bytes <> 0 THEN 'meta'
+        END AS kind
+    FROM artifact_files
+)
+SELECT coalesce(e.datasource, l.datasource) AS datasource, coalesce(e.kind, l.kind) AS kind,
+       CASE WHEN e.kind IS NOT NULL AND l.kind IS NOT NULL THEN 'ok'
+            WHEN e.kind IS NOT NULL THEN 'missing' ELSE 'stale' END AS status
+FROM expected e
+FULL OUTER JOIN (SELECT * FROM listed WHERE kind IS NOT NULL) l
+    ON e.datasource = l.datasource AND e.kind = l.kind
+"""

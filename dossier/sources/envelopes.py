@@ -52,3 +52,37 @@ def read_catalogs(catalog: DataFrame, nodes: DataFrame) -> DataFrame:
         F.coalesce(F.sum("n_columns"), F.lit(0)).cast("bigint").alias("columns"),
         F.count(F.when(F.col("in_manifest").isNull(), F.lit(1))).alias("orphan_entries"),
     )
+
+
+# DuckDB statements over the raw tables, used to test the Spark plans.
+READ_MANIFESTS_SQL = r"""
+WITH reg AS (SELECT DISTINCT name FROM registry)
+SELECT
+    m.datasource,
+    json_extract_string(m.metadata, '$.dbt_version') AS dbt_version,
+    json_extract_string(m.metadata, '$.generated_at') AS generated_at,
+    json_extract_string(m.metadata, '$.invocation_id') AS invocation_id,
+    (SELECT count(*) FROM manifest_nodes x WHERE x.datasource = m.datasource) AS node_entries,
+    (SELECT count(*) FROM manifest_sources x WHERE x.datasource = m.datasource) AS source_entries,
+    (SELECT count(*) FROM manifest_parents x WHERE x.datasource = m.datasource) AS parent_entries,
+    (SELECT count(*) FROM manifest_semantic_models x WHERE x.datasource = m.datasource)
+        AS semantic_model_entries
+FROM manifests m
+WHERE m.datasource IN (SELECT name FROM reg)
+"""
+
+READ_CATALOGS_SQL = r"""
+SELECT
+    c.datasource,
+    count(*) AS entries,
+    count(*) FILTER (WHERE coalesce(json_type(json_extract(c.entry, '$.columns')), '') <> 'OBJECT')
+        AS non_object_columns,
+    coalesce(sum(CASE WHEN json_type(json_extract(c.entry, '$.columns')) = 'OBJECT'
+                      THEN len(json_keys(json_extract(c.entry, '$.columns'))) END), 0) AS columns,
+    count(*) FILTER (WHERE NOT EXISTS (SELECT 1 FROM manifest_nodes n
+                                       WHERE n.datasource = c.datasource AND n.unique_id = c.unique_id))
+        AS orphan_entries
+FROM physical_catalog c
+WHERE c.datasource IN (SELECT name FROM registry)
+GROUP BY c.datasource
+"""
