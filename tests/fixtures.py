@@ -33,10 +33,16 @@ def _text(value):
     return json.dumps(value, ensure_ascii=False)
 
 
-def write_tables(folder: str, tables: dict[str, list[tuple]]) -> str:
-    """Write each table (missing ones empty) as ``{folder}/{name}.parquet``; dict values become JSON text."""
+def write_tables(folder: str, tables: dict[str, list[tuple]], only_given: bool = False, file_name: str | None = None) -> str:
+    """Write each table (missing ones empty) as ``{folder}/{name}.parquet``; dict values become JSON text.
+
+    ``only_given`` writes just the tables passed, and ``file_name`` overrides
+    the file name (for a single table).
+    """
     os.makedirs(folder, exist_ok=True)
     for name, fields in _SCHEMAS.items():
+        if only_given and name not in tables:
+            continue
         rows = tables.get(name, [])
         columns = {}
         for i, (col, typ) in enumerate(fields):
@@ -44,7 +50,8 @@ def write_tables(folder: str, tables: dict[str, list[tuple]]) -> str:
             if typ == pa.string():
                 values = [_text(v) for v in values]
             columns[col] = pa.array(values, type=typ)
-        pq.write_table(pa.table(columns, schema=pa.schema(fields)), os.path.join(folder, f"{name}.parquet"))
+        target = os.path.join(folder, file_name or f"{name}.parquet")
+        pq.write_table(pa.table(columns, schema=pa.schema(fields)), target)
     return folder
 
 
