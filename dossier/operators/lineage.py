@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dossier.functions import json as J
-from dossier.session import checkpoint_root
+from dossier.session import materialize
 
 EDGE_COLUMNS = ("datasource", "child_unique_id", "parent_unique_id")
 
@@ -31,24 +31,25 @@ def _distinct_edges(edges: DataFrame) -> DataFrame:
     )
 
 
-def upstream_closure(edges: DataFrame, spark: SparkSession | None = None) -> DataFrame:
+def upstream_closure(edges: DataFrame) -> DataFrame:
     """Every ancestor of every node within its datasource, with the shortest distance.
 
     Breadth-first and semi-naive: each round extends only the pairs found in
     the previous round by one edge and keeps the pairs not seen before, so a
     pair's depth is its shortest path and cycles end the search.  Each round is
-    checkpointed to the session's checkpoint folder, which cuts the growing
-    lineage and lets a lost executor recompute one round, not all of them.
+    written to the session's checkpoint folder, which cuts the growing lineage
+    and lets a lost executor recompute one round, not all of them.
     """
-    spark = spark or edges.sparkSession
-    checkpoint_root(spark)
-    step = _distinct_edges(edges).checkpoint()
-    frontier = step.select(
-        "datasource",
-        F.col("node").alias("unique_id"),
-        F.col("parent").alias("ancestor_id"),
-        F.lit(1).alias("depth"),
-    ).checkpoint()
+    step = materialize(_distinct_edges(edges), "lineage-edges")
+    frontier = materialize(
+        step.select(
+            "datasource",
+            F.col("node").alias("unique_id"),
+            F.col("parent").alias("ancestor_id"),
+            F.lit(1).alias("depth"),
+        ),
+        "lineage-depth-1",
+    )
     levels = [frontier]
     seen = frontier.select("datasource", "unique_id", "ancestor_id")
     depth = 1
@@ -68,7 +69,7 @@ def upstream_closure(edges: DataFrame, spark: SparkSession | None = None) -> Dat
             .distinct()
         )
         fresh = extended.join(seen, ["datasource", "unique_id", "ancestor_id"], "left_anti")
-        frontier = fresh.select("*", F.lit(depth).alias("depth")).checkpoint()
+        frontier = materialize(fresh.select("*", F.lit(depth).alias("depth")), f"lineage-depth-{depth}")
         levels.append(frontier)
         seen = seen.unionByName(frontier.select("datasource", "unique_id", "ancestor_id"))
     result = levels[0]

@@ -5,7 +5,8 @@ which stalls when one group holds a large share of the data.  Here the rows are
 range-sorted globally instead, so a large group spreads over many partitions;
 each partition counts its rows per group, a running sum over those small counts
 gives every (partition, group) its offset, and the offset plus the row's place
-in its partition is its number.
+in its partition is its number.  The sorted rows with their partition and
+position are written once, so the counts and the rows always agree.
 """
 
 from __future__ import annotations
@@ -15,6 +16,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from dossier.session import materialize
+
 
 def number_within_groups(
     df: DataFrame, group_cols: Sequence[str], order: Sequence[Column], name: str
@@ -22,13 +25,17 @@ def number_within_groups(
     """Add ``name``: the 1-based position of each row within its group under ``order``.
 
     ``order`` must be a total order within a group (end it with a unique key),
-    so that every evaluation of the plan numbers rows identically.
+    so that every evaluation of the plan numbers rows identically.  Runs one
+    job to write the sorted keys; keep ``df`` narrow.
     """
     sorted_rows = df.sort(*[F.col(c).asc() for c in group_cols], *order)
-    tagged = sorted_rows.select(
-        "*",
-        F.spark_partition_id().alias("_part"),
-        F.monotonically_increasing_id().alias("_pos"),
+    tagged = materialize(
+        sorted_rows.select(
+            "*",
+            F.spark_partition_id().alias("_part"),
+            F.monotonically_increasing_id().alias("_pos"),
+        ),
+        "numbering",
     )
     spans = tagged.groupBy("_part", *group_cols).agg(
         F.count(F.lit(1)).alias("_rows"), F.min("_pos").alias("_first")

@@ -153,7 +153,7 @@ class CatalogPlan:
 
     @cached_property
     def upstream_closure(self) -> DataFrame:
-        return lineage.upstream_closure(self.mart_lineage_edges, self.spark)
+        return lineage.upstream_closure(self.mart_lineage_edges)
 
     @cached_property
     def downstream_impact(self) -> DataFrame:
@@ -204,21 +204,26 @@ class CatalogPlan:
     def published_models(self) -> DataFrame:
         return search.published_models(self.mart_nodes).select(*search.PUBLISHED_MODEL_COLUMNS)
 
+    @cached_property
+    def published_flat(self) -> DataFrame:
+        """Published models as flattened rows: all that search needs, without licences or index."""
+        return search.published_models(self.flatten_nodes)
+
     @cached_property
     def tags_text(self) -> DataFrame:
-        return search.tags_text(self.published_models)
+        return search.tags_text(self.published_flat)
 
     @cached_property
     def table_search_entries(self) -> DataFrame:
-        return search.table_search_entries(self.published_models)
+        return search.table_search_entries(self.published_flat)
 
     @cached_property
     def column_search_entries(self) -> DataFrame:
-        return search.column_search_entries(self.mart_columns, self.published_models)
+        return search.column_search_entries(self.mart_columns, self.published_flat)
 
     @cached_property
     def mart_search_entries(self) -> DataFrame:
-        return search.mart_search_entries(self.mart_columns, self.published_models)
+        return search.mart_search_entries(self.mart_columns, self.published_flat)
 
     # serving
 
@@ -263,7 +268,8 @@ class CatalogPlan:
 
     @cached_property
     def colliding_node_ids(self) -> DataFrame:
-        return audits.colliding_node_ids(self.serving_nodes.select("unique_id", "datasource"))
+        models = self.node_keys.where("resource_type = 'model'").select("unique_id", "datasource")
+        return audits.colliding_node_ids(models)
 
     @cached_property
     def resolved_node_keys(self) -> DataFrame:

@@ -72,3 +72,16 @@ def fresh_work_dir(spark: SparkSession, purpose: str) -> str:
     """A new, unique folder under the shared checkpoint root for one job run."""
     root = checkpoint_root(spark)
     return f"{root.rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
+
+
+def materialize(df, purpose: str):
+    """Write ``df`` once as Parquet under the shared checkpoint root and return it read back.
+
+    This cuts the lineage like a checkpoint but computes the input only once,
+    and every later use of the result sees exactly the stored rows, even when
+    the input holds nondeterministic columns.
+    """
+    spark = df.sparkSession
+    path = fresh_work_dir(spark, purpose)
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
