@@ -42,7 +42,6 @@ def license_inventory(published: DataFrame) -> DataFrame:
 def dataset_overview(
     datasets: DataFrame,
     keys: DataFrame,
-    declared_columns: DataFrame,
     sources: DataFrame,
     semantic_models: DataFrame,
     edges: DataFrame,
@@ -57,9 +56,9 @@ def dataset_overview(
         F.count(F.lit(1)).alias("nodes"),
         F.count(F.when(is_model, F.lit(1))).alias("models"),
         F.count(F.when(is_model & F.col("is_published"), F.lit(1))).alias("published"),
+        F.sum("declared_column_count").alias("columns"),
     )
     counted = [
-        (declared_columns, "columns"),
         (sources, "sources"),
         (semantic_models, "semantic_models"),
         (edges, "lineage_edges"),
@@ -67,7 +66,35 @@ def dataset_overview(
     out = datasets.select("datasource", "title").join(node_counts, "datasource", "left")
     for df, name in counted:
         out = out.join(df.groupBy("datasource").agg(F.count(F.lit(1)).alias(name)), "datasource", "left")
-    names = ["nodes", "models", "published", *[name for _, name in counted]]
+    names = ["nodes", "models", "published", "columns", *[name for _, name in counted]]
     return out.select(
         "datasource", "title", *[F.coalesce(F.col(n), F.lit(0)).cast("bigint").alias(n) for n in names]
     )
+
+
+def schema_overview(keys: DataFrame, metas: DataFrame) -> DataFrame:
+    """Per (datasource, schema): nodes, models, published models, declared columns, and whether the config declares it.
+
+    Covers every schema that nodes use and every schema a config declares;
+    a declared schema no node uses has zero counts.
+    """
+    is_model = F.col("resource_type") == "model"
+    used = (
+        keys.where(F.col("schema_name").isNotNull())
+        .groupBy("datasource", "schema_name")
+        .agg(
+            F.count(F.lit(1)).alias("nodes"),
+            F.count(F.when(is_model, F.lit(1))).alias("models"),
+            F.count(F.when(is_model & F.col("is_published"), F.lit(1))).alias("published"),
+            F.sum("declared_column_count").alias("columns"),
+        )
+    )
+    declared = declared_schemas(metas).select("datasource", "schema_name", F.lit(True).alias("declared"))
+    both = used.join(declared, ["datasource", "schema_name"], "full_outer")
+    counts = ["nodes", "models", "published", "columns"]
+    return both.select(
+        "datasource",
+        "schema_name",
+        *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in counts],
+        F.coalesce(F.col("declared"), F.lit(False)).alias("declared"),
+    )

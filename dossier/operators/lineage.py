@@ -192,3 +192,72 @@ WHERE p.datasource IN (SELECT name FROM registry) AND json_type(p.parents) = 'AR
   AND NOT EXISTS (SELECT 1 FROM manifest_sources s
                   WHERE s.datasource = p.datasource AND s.unique_id = json_extract_string(e.value, '$'))
 """
+
+
+def source_usage(sources: DataFrame, edges: DataFrame, closure: DataFrame, keys: DataFrame) -> DataFrame:
+    """Per declared source: nodes reading it directly, all nodes downstream of it, and the models among them."""
+    source_ids = sources.select("datasource", "unique_id", "source_name", "name")
+    direct = (
+        edges.groupBy("datasource", F.col("parent_unique_id").alias("unique_id"))
+        .agg(F.countDistinct("child_unique_id").alias("direct_dependents"))
+    )
+    models = keys.where(F.col("resource_type") == "model").select(
+        "datasource", F.col("unique_id").alias("dependent_id"), F.lit(True).alias("is_model")
+    )
+    downstream = (
+        closure.where(F.col("unique_id") != F.col("ancestor_id"))
+        .select("datasource", F.col("ancestor_id").alias("unique_id"), F.col("unique_id").alias("dependent_id"))
+        .distinct()
+        .join(models, ["datasource", "dependent_id"], "left")
+        .groupBy("datasource", "unique_id")
+        .agg(
+            F.count(F.lit(1)).alias("all_dependents"),
+            F.count(F.when(F.col("is_model"), F.lit(1))).alias("dependent_models"),
+        )
+    )
+    counts = ["direct_dependents", "all_dependents", "dependent_models"]
+    return (
+        source_ids.join(direct, ["datasource", "unique_id"], "left")
+        .join(downstream, ["datasource", "unique_id"], "left")
+        .select(
+            "datasource",
+            "unique_id",
+            "source_name",
+            "name",
+            *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in counts],
+        )
+    )
+
+
+# DuckDB statement of source_usage over the raw tables, used to test the Spark plan.
+SOURCE_USAGE_SQL = (
+    "WITH RECURSIVE"
+    + _EDGES_CTE
+    + r""",
+all_edges AS (
+    SELECT p.datasource, p.child_id AS child, json_extract_string(e.value, '$') AS parent
+    FROM manifest_parents p, json_each(p.parents) e
+    WHERE p.datasource IN (SELECT name FROM registry) AND json_type(p.parents) = 'ARRAY'
+),
+models AS (
+    SELECT datasource, unique_id FROM manifest_nodes
+    WHERE datasource IN (SELECT name FROM registry) AND json_extract_string(node, '$.resource_type') = 'model'
+)
+SELECT
+    s.datasource,
+    s.unique_id,
+    json_extract_string(s.source, '$.source_name') AS source_name,
+    json_extract_string(s.source, '$.name') AS name,
+    (SELECT count(DISTINCT a.child) FROM all_edges a
+     WHERE a.datasource = s.datasource AND a.parent = s.unique_id) AS direct_dependents,
+    (SELECT count(DISTINCT c.unique_id) FROM closure c
+     WHERE c.datasource = s.datasource AND c.ancestor_id = s.unique_id AND c.unique_id <> s.unique_id)
+        AS all_dependents,
+    (SELECT count(DISTINCT c.unique_id) FROM closure c
+     JOIN models m ON m.datasource = c.datasource AND m.unique_id = c.unique_id
+     WHERE c.datasource = s.datasource AND c.ancestor_id = s.unique_id AND c.unique_id <> s.unique_id)
+        AS dependent_models
+FROM manifest_sources s
+WHERE s.datasource IN (SELECT name FROM registry)
+"""
+)

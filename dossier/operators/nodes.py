@@ -125,7 +125,7 @@ def flatten_nodes(nodes: DataFrame) -> DataFrame:
 
 
 def node_keys(nodes: DataFrame) -> DataFrame:
-    """The narrow per-node fields that licences and the index depend on.
+    """The narrow per-node fields that licences, the index and the reports depend on.
 
     Kept apart from the wide flattened rows so that the shuffles for the
     licence join and the index move only these few columns.
@@ -138,6 +138,7 @@ def node_keys(nodes: DataFrame) -> DataFrame:
         J.text(v, "name").alias("name"),
         J.text(v, "schema").alias("schema_name"),
         published_flag(v).alias("is_published"),
+        F.coalesce(F.size(J.entries(v, "columns")), F.lit(0)).alias("declared_column_count"),
         *[J.text(v, "meta", f).alias(f"node_{f}") for f in LICENSE_FIELDS],
     )
 
@@ -201,7 +202,7 @@ def license_provenance(nodes: DataFrame, metas: DataFrame) -> DataFrame:
 
 def resolved_node_keys(nodes: DataFrame, metas: DataFrame) -> DataFrame:
     """Node keys with resolved licences and ``node_index``."""
-    return index_nodes(resolve_licenses(node_keys(nodes), metas))
+    return index_nodes(resolve_licenses(node_keys(nodes), metas).drop("declared_column_count", "license_level"))
 
 
 def mart_nodes(nodes: DataFrame, metas: DataFrame) -> DataFrame:

@@ -159,6 +159,10 @@ class CatalogPlan:
     def downstream_impact(self) -> DataFrame:
         return lineage.downstream_impact(self.mart_lineage_edges, self.upstream_closure)
 
+    @cached_property
+    def source_usage(self) -> DataFrame:
+        return lineage.source_usage(self.mart_sources, self.mart_lineage_edges, self.upstream_closure, self.node_keys)
+
     @cached_property
     def dangling_lineage_parents(self) -> DataFrame:
         i = self.inputs
@@ -266,6 +270,10 @@ class CatalogPlan:
     def unconfigured_schemas(self) -> DataFrame:
         return audits.unconfigured_schemas(self.node_keys, self.metas)
 
+    @cached_property
+    def schema_overview(self) -> DataFrame:
+        return audits.schema_overview(self.node_keys, self.metas)
+
     @cached_property
     def colliding_node_ids(self) -> DataFrame:
         models = self.node_keys.where("resource_type = 'model'").select("unique_id", "datasource")
@@ -285,7 +293,6 @@ class CatalogPlan:
         return audits.dataset_overview(
             self.mart_datasets,
             self.node_keys,
-            self.declared_columns.select("datasource"),
             i.manifest_sources,
             i.manifest_semantic_models,
             self.mart_lineage_edges,

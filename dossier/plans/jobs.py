@@ -166,6 +166,11 @@ def downstream_impact(spark: SparkSession, base: str) -> DataFrame:
     return _plan(spark, base).downstream_impact
 
 
+def source_usage(spark: SparkSession, base: str) -> DataFrame:
+    """Per declared source: direct readers, everything downstream of it, and the models among them."""
+    return _plan(spark, base).source_usage
+
+
 def dangling_lineage_parents(spark: SparkSession, base: str) -> DataFrame:
     return _plan(spark, base).dangling_lineage_parents
 
@@ -217,6 +222,11 @@ def unconfigured_schemas(spark: SparkSession, base: str) -> DataFrame:
     return _plan(spark, base).unconfigured_schemas
 
 
+def schema_overview(spark: SparkSession, base: str) -> DataFrame:
+    """Per schema: node, model, published-model and column counts, and whether the config declares it."""
+    return _plan(spark, base).schema_overview
+
+
 def colliding_node_ids(spark: SparkSession, base: str) -> DataFrame:
     return _plan(spark, base).colliding_node_ids
 

@@ -325,6 +325,25 @@ class Model:
                 out.append((ds, s, c))
         return out
 
+    def schema_overview(self):
+        stats = defaultdict(lambda: [0, 0, 0, 0])
+        for n in self.nodes:
+            if n["schema_name"] is None:
+                continue
+            row = stats[(n["datasource"], n["schema_name"])]
+            row[0] += 1
+            row[1] += n["resource_type"] == "model"
+            row[2] += n["resource_type"] == "model" and n["is_published"]
+        nodes = {(n["datasource"], n["unique_id"]): n for n in self.nodes}
+        for c in self.columns:
+            schema = nodes[(c["datasource"], c["unique_id"])]["schema_name"]
+            if schema is not None:
+                stats[(c["datasource"], schema)][3] += 1
+        declared = {(ds, s) for ds, s, _ in self.mart_schemas()}
+        for key in declared:
+            stats[key]
+        return [(ds, s, a, b, c, d, (ds, s) in declared) for (ds, s), (a, b, c, d) in stats.items()]
+
     def colliding_node_ids(self):
         by_id = defaultdict(set)
         for n in self.nodes:
