@@ -205,13 +205,23 @@ def resolved_node_keys(nodes: DataFrame, metas: DataFrame) -> DataFrame:
     return index_nodes(resolve_licenses(node_keys(nodes), metas).drop("declared_column_count", "license_level"))
 
 
-def mart_nodes(nodes: DataFrame, metas: DataFrame) -> DataFrame:
-    """The node mart: flattened nodes (without columns_json), inherited licences and the index."""
-    flat = flatten_nodes(nodes).drop("columns_json", "is_published")
-    keys = resolved_node_keys(nodes, metas).select(
+def mart_nodes_from(wide_nodes: DataFrame, keys: DataFrame, metas: DataFrame) -> DataFrame:
+    """The node mart from raw node rows and the node keys of the datasources to include.
+
+    ``wide_nodes`` may hold rows of other datasources too: the inner join with
+    ``keys`` keeps exactly the nodes the keys name.  So the wide rows need no
+    filtering shuffle of their own and are shuffled once, for this join.
+    """
+    flat = flatten_nodes(wide_nodes).drop("columns_json", "is_published")
+    ranked = index_nodes(resolve_licenses(keys, metas).drop("declared_column_count", "license_level")).select(
         "datasource", "unique_id", "is_published", *LICENSE_FIELDS, "node_index"
     )
-    return flat.join(keys, ["datasource", "unique_id"]).select(*MART_NODE_COLUMNS)
+    return flat.join(ranked, ["datasource", "unique_id"]).select(*MART_NODE_COLUMNS)
+
+
+def mart_nodes(nodes: DataFrame, metas: DataFrame) -> DataFrame:
+    """The node mart: flattened nodes (without columns_json), inherited licences and the index."""
+    return mart_nodes_from(nodes, node_keys(nodes), metas)
 
 
 # DuckDB statement of flatten_nodes over the raw tables, used to test the Spark plan.

@@ -24,8 +24,8 @@ def keep_registered(df: DataFrame, registry: DataFrame, column: str = "datasourc
 class CatalogInputs:
     """Typed readers for the tables of one storage root.
 
-    ``registry``, ``all_dataset_configs`` and ``artifact_files`` are the tables
-    as stored; every other attribute holds only rows of registered datasources.
+    ``registry``, ``all_*`` and ``artifact_files`` are the tables as stored;
+    every other attribute holds only rows of registered datasources.
     """
 
     def __init__(self, spark: SparkSession, base: str):
@@ -58,6 +58,10 @@ class CatalogInputs:
     def manifests(self) -> DataFrame:
         return self._registered("manifests")
 
+    @cached_property
+    def all_manifest_nodes(self) -> DataFrame:
+        return self._read("manifest_nodes")
+
     @cached_property
     def manifest_nodes(self) -> DataFrame:
         return self._registered("manifest_nodes")
