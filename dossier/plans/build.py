@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from dossier.operators import search, semantics
 from dossier.plans.catalog import CatalogPlan
 from dossier.plans.publish import write_marts
-from dossier.sources.configs import META_COLUMNS
+from dossier.sources.configs import read_metas
 
 log = logging.getLogger(__name__)
 
@@ -59,5 +59,4 @@ def generate_dataset_metas(plan: CatalogPlan, out: str) -> DataFrame:
         n = spark.read.schema(report_schema).json(f"{out}/{kind}").count()
         if n:
             log.warning("%d %s dataset configs, listed in %s/%s", n, kind, out, kind)
-    schema = ", ".join(f"{c} string" for c in META_COLUMNS)
-    return spark.read.schema(schema).json(f"{out}/metas")
+    return read_metas(spark, f"{out}/metas")

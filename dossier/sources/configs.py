@@ -98,3 +98,13 @@ def stale_configs(registry: DataFrame, configs: DataFrame) -> DataFrame:
     """Config rows whose datasource is not registered."""
     names = registry.select(F.col("name").alias("datasource"))
     return configs.join(names, "datasource", "left_anti").select("datasource", "path")
+
+
+def meta_schema() -> T.StructType:
+    """Schema of a meta record: twelve text fields."""
+    return T.StructType([T.StructField(c, T.StringType()) for c in META_COLUMNS])
+
+
+def read_metas(spark, path: str) -> DataFrame:
+    """Meta records written as JSON lines (one per datasource), read with their declared schema."""
+    return spark.read.schema(meta_schema()).json(path)

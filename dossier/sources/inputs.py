@@ -81,3 +81,14 @@ class CatalogInputs:
     @cached_property
     def physical_catalog(self) -> DataFrame:
         return self._registered("physical_catalog")
+
+
+class FrameInputs(CatalogInputs):
+    """Catalog inputs given as DataFrames (for example from ``dossier.sources.storage.read_storage``)."""
+
+    def __init__(self, spark: SparkSession, frames: dict[str, DataFrame]):
+        super().__init__(spark, "")
+        self.frames = frames
+
+    def _read(self, name: str) -> DataFrame:
+        return self.frames[name]
