@@ -229,6 +229,43 @@ def source_usage(sources: DataFrame, edges: DataFrame, closure: DataFrame, keys:
     )
 
 
+def lineage_depth_profile(closure: DataFrame) -> DataFrame:
+    """Per (datasource, depth): ancestor pairs at that shortest distance, and nodes whose deepest ancestor is there.
+
+    A node's chain length is the greatest shortest distance to any of its
+    ancestors; long chains show slow, fragile builds.
+    """
+    pairs = closure.groupBy("datasource", "depth").agg(F.count(F.lit(1)).alias("pairs"))
+    chains = (
+        closure.groupBy("datasource", "unique_id")
+        .agg(F.max("depth").alias("depth"))
+        .groupBy("datasource", "depth")
+        .agg(F.count(F.lit(1)).alias("nodes"))
+    )
+    return pairs.join(chains, ["datasource", "depth"], "left").select(
+        "datasource",
+        F.col("depth").cast("int"),
+        F.col("pairs").cast("bigint"),
+        F.coalesce(F.col("nodes"), F.lit(0)).cast("bigint").alias("nodes"),
+    )
+
+
+# DuckDB statement of lineage_depth_profile over the raw tables, used to test the Spark plan.
+LINEAGE_DEPTH_PROFILE_SQL = (
+    "WITH RECURSIVE"
+    + _EDGES_CTE
+    + r""",
+chains AS (
+    SELECT datasource, max(depth) AS depth FROM closure GROUP BY datasource, unique_id
+)
+SELECT c.datasource, c.depth, count(*) AS pairs,
+       (SELECT count(*) FROM chains x WHERE x.datasource = c.datasource AND x.depth = c.depth) AS nodes
+FROM closure c
+GROUP BY c.datasource, c.depth
+"""
+)
+
+
 # DuckDB statement of source_usage over the raw tables, used to test the Spark plan.
 SOURCE_USAGE_SQL = (
     "WITH RECURSIVE"

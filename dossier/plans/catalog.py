@@ -164,6 +164,10 @@ class CatalogPlan:
     def downstream_impact(self) -> DataFrame:
         return lineage.downstream_impact(self.mart_lineage_edges, self.upstream_closure)
 
+    @cached_property
+    def lineage_depth_profile(self) -> DataFrame:
+        return lineage.lineage_depth_profile(self.upstream_closure)
+
     @cached_property
     def source_usage(self) -> DataFrame:
         return lineage.source_usage(self.mart_sources, self.mart_lineage_edges, self.upstream_closure, self.node_keys)

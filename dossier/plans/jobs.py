@@ -166,6 +166,11 @@ def downstream_impact(spark: SparkSession, base: str) -> DataFrame:
     return _plan(spark, base).downstream_impact
 
 
+def lineage_depth_profile(spark: SparkSession, base: str) -> DataFrame:
+    """Per datasource and depth: ancestor pairs at that distance and nodes whose longest chain ends there."""
+    return _plan(spark, base).lineage_depth_profile
+
+
 def source_usage(spark: SparkSession, base: str) -> DataFrame:
     """Per declared source: direct readers, everything downstream of it, and the models among them."""
     return _plan(spark, base).source_usage

@@ -27,6 +27,7 @@ CASES = [
     ("downstream_impact", lineage.DOWNSTREAM_IMPACT_SQL),
     ("dangling_lineage_parents", lineage.DANGLING_LINEAGE_PARENTS_SQL),
     ("source_usage", lineage.SOURCE_USAGE_SQL),
+    ("lineage_depth_profile", lineage.LINEAGE_DEPTH_PROFILE_SQL),
     ("mart_semantic_models", semantics.MART_SEMANTIC_MODELS_SQL),
     ("semantic_entities", semantics.SEMANTIC_ENTITIES_SQL),
     ("semantic_dimensions", semantics.SEMANTIC_DIMENSIONS_SQL),
