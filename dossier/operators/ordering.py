@@ -25,10 +25,13 @@ def number_within_groups(
     """Add ``name``: the 1-based position of each row within its group under ``order``.
 
     ``order`` must be a total order within a group (end it with a unique key),
-    so that every evaluation of the plan numbers rows identically.  Runs one
-    job to write the sorted keys; keep ``df`` narrow.
+    so that every evaluation of the plan numbers rows identically.  Runs jobs
+    that write the input and the sorted keys; keep ``df`` narrow.
     """
-    sorted_rows = df.sort(*[F.col(c).asc() for c in group_cols], *order)
+    # A range sort evaluates its input twice (once to sample bounds), so the
+    # input is written first and both passes read the stored rows.
+    source = materialize(df, "numbering-input")
+    sorted_rows = source.sort(*[F.col(c).asc() for c in group_cols], *order)
     tagged = materialize(
         sorted_rows.select(
             "*",

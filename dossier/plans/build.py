@@ -34,9 +34,13 @@ def mart_builders(plan: CatalogPlan):
     }
 
 
-def build_catalog(plan: CatalogPlan, root: str) -> DataFrame:
+# Marts built from other marts as stored.
+MART_NEEDS = {"mart_search_entries": ("mart_nodes", "mart_columns")}
+
+
+def build_catalog(plan: CatalogPlan, root: str, parallelism: int = 4) -> DataFrame:
     """Rebuild and publish the ten catalog marts under ``root``; returns (mart, row_count)."""
-    run_id, counts = write_marts(mart_builders(plan), root, plan.spark)
+    run_id, counts = write_marts(mart_builders(plan), root, plan.spark, needs=MART_NEEDS, parallelism=parallelism)
     log.info("published catalog run %s under %s", run_id, root)
     rows = [(name, counts[name]) for name in counts]
     return plan.spark.createDataFrame(rows, "mart string, row_count bigint")
