@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from dossier.operators.serving import replace_by_key
 from dossier.plans import build
 from dossier.plans.catalog import CatalogPlan
+from dossier.plans.publish import write_mart
 from dossier.session import fresh_work_dir
 from dossier.streaming.lineage import start_lineage_edge_stream
 
@@ -21,6 +22,11 @@ def _plan(spark: SparkSession, base: str) -> CatalogPlan:
     return CatalogPlan.load(spark, base)
 
 
+def _stored_mart(spark: SparkSession, base: str, name: str) -> DataFrame:
+    """Build one mart, write it as a table under a fresh folder of the checkpoint root, return it as stored."""
+    return write_mart(getattr(_plan(spark, base), name), name, fresh_work_dir(spark, "marts"))
+
+
 # sources and ingestion
 
 
@@ -63,11 +69,11 @@ def read_catalogs(spark: SparkSession, base: str) -> DataFrame:
 
 
 def mart_datasets(spark: SparkSession, base: str) -> DataFrame:
-    return _plan(spark, base).mart_datasets
+    return _stored_mart(spark, base, "mart_datasets")
 
 
 def mart_schemas(spark: SparkSession, base: str) -> DataFrame:
-    return _plan(spark, base).mart_schemas
+    return _stored_mart(spark, base, "mart_schemas")
 
 
 def flatten_nodes(spark: SparkSession, base: str) -> DataFrame:
@@ -83,7 +89,7 @@ def license_provenance(spark: SparkSession, base: str) -> DataFrame:
 
 
 def mart_nodes(spark: SparkSession, base: str) -> DataFrame:
-    return _plan(spark, base).mart_nodes
+    return _stored_mart(spark, base, "mart_nodes")
 
 
 def declared_columns(spark: SparkSession, base: str) -> DataFrame:
@@ -95,19 +101,19 @@ def physical_columns(spark: SparkSession, base: str) -> DataFrame:
 
 
 def mart_columns(spark: SparkSession, base: str) -> DataFrame:
-    return _plan(spark, base).mart_columns
+    return _stored_mart(spark, base, "mart_columns")
 
 
 def mart_sources(spark: SparkSession, base: str) -> DataFrame:
-    return _plan(spark, base).mart_sources
+    return _stored_mart(spark, base, "mart_sources")
 
 
 def mart_lineage_edges(spark: SparkSession, base: str) -> DataFrame:
-    return _plan(spark, base).mart_lineage_edges
+    return _stored_mart(spark, base, "mart_lineage_edges")
 
 
 def mart_semantic_models(spark: SparkSession, base: str) -> DataFrame:
-    return _plan(spark, base).mart_semantic_models
+    return _stored_mart(spark, base, "mart_semantic_models")
 
 
 def semantic_entities(spark: SparkSession, base: str) -> DataFrame:
@@ -123,11 +129,11 @@ def semantic_measures(spark: SparkSession, base: str) -> DataFrame:
 
 
 def mart_column_semantics(spark: SparkSession, base: str) -> DataFrame:
-    return _plan(spark, base).mart_column_semantics
+    return _stored_mart(spark, base, "mart_column_semantics")
 
 
 def mart_entity_links(spark: SparkSession, base: str) -> DataFrame:
-    return _plan(spark, base).mart_entity_links
+    return _stored_mart(spark, base, "mart_entity_links")
 
 
 def published_models(spark: SparkSession, base: str) -> DataFrame:
@@ -147,7 +153,7 @@ def column_search_entries(spark: SparkSession, base: str) -> DataFrame:
 
 
 def mart_search_entries(spark: SparkSession, base: str) -> DataFrame:
-    return _plan(spark, base).mart_search_entries
+    return _stored_mart(spark, base, "mart_search_entries")
 
 
 def build_catalog(spark: SparkSession, base: str) -> DataFrame:

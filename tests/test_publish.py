@@ -9,10 +9,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from dossier.operators.serving import write_sync_script
+from dossier.plans import jobs
 from dossier.plans.build import build_catalog, mart_builders
 from dossier.plans.catalog import CatalogPlan
-from dossier.plans.contracts import ContractError, enforce_contract
+from dossier.plans.contracts import MART_CONTRACTS, ContractError, enforce_contract
 from dossier.plans.publish import current_run, read_marts, write_marts
+from tests.conftest import data_dir
 from tests.fixtures import golden_tables, write_tables
 
 
@@ -79,3 +81,10 @@ def test_sync_script_order(spark, plan, tmp_path):
     nodes = [line for line in lines if line.startswith("INSERT OR REPLACE INTO catalog_nodes")]
     assert [n.split("'")[1] for n in nodes] == ["model.geo.cities", "model.shop.order_items", "model.shop.raw_items"]
     assert len(lines) == 5 + 14
+
+
+def test_mart_job_writes_its_table(spark):
+    df = jobs.mart_nodes(spark, data_dir("sf0.001"))
+    files = df.inputFiles()
+    assert files and all("/mart_nodes/" in f for f in files)
+    assert df.schema == MART_CONTRACTS["mart_nodes"]
