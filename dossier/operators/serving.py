@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -213,21 +214,26 @@ def sync_statements(tables: Mapping[str, DataFrame]) -> DataFrame:
     return out
 
 
-def write_sync_script(tables: Mapping[str, DataFrame], path: str) -> None:
+def write_sync_script(tables: Mapping[str, DataFrame], path: str, parallelism: int = 4) -> None:
     """Write the dry-run script as text: ``00-delete`` first, then one folder per table in serving order.
 
     Each folder is range-sorted, so reading its part files in name order gives
-    the statements in serving order.
+    the statements in serving order.  The folders are independent and are
+    written up to ``parallelism`` Spark jobs at a time.
     """
-    delete_statements(next(iter(tables.values())).sparkSession).coalesce(1).select("statement").write.mode(
-        "errorifexists"
-    ).text(f"{path}/00-delete")
+    deletes = delete_statements(next(iter(tables.values())).sparkSession).coalesce(1)
+    parts = {"00-delete": deletes.select("statement")}
     for i, table in enumerate(SERVING_TABLES, start=1):
         df = tables[table]
         ordered = df.sort(*serving_order(df, table))
-        insert_statements(ordered, table).select("statement").write.mode("errorifexists").text(
-            f"{path}/{i:02d}-{table}"
-        )
+        parts[f"{i:02d}-{table}"] = insert_statements(ordered, table).select("statement")
+
+    def write(folder: str) -> None:
+        parts[folder].write.mode("errorifexists").text(f"{path}/{folder}")
+
+    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+        for future in [pool.submit(write, folder) for folder in parts]:
+            future.result()
 
 
 def sync_serving(

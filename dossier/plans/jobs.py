@@ -8,13 +8,15 @@ checkpoint root.  Only registered datasources contribute to any result.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 
-from dossier.operators.serving import replace_by_key
+from dossier.operators.serving import replace_by_key, sync_statements, write_sync_script
 from dossier.plans import build
 from dossier.plans.catalog import CatalogPlan
 from dossier.plans.publish import write_mart
-from dossier.session import fresh_work_dir
+from dossier.session import fresh_work_dir, materialize
 from dossier.streaming.lineage import start_lineage_edge_stream
 
 
@@ -294,5 +296,16 @@ def replace_semantics_by_key(spark: SparkSession, base: str) -> DataFrame:
 
 
 def export_sync_statements(spark: SparkSession, base: str) -> DataFrame:
-    """The dry-run SQL script that would replace the five serving tables."""
-    return _plan(spark, base).export_sync_statements
+    """Write the dry-run SQL script that would replace the five serving tables, and return its statements.
+
+    The serving tables are computed once and stored, four at a time.  The script (deletes
+    first, then each table's inserts in serving order) is written as text under
+    a fresh folder of the checkpoint root; the returned statements are rendered
+    from the same stored tables.
+    """
+    built = _plan(spark, base).serving_tables()
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        stored = {name: pool.submit(materialize, df, f"serving-{name}") for name, df in built.items()}
+        tables = {name: future.result() for name, future in stored.items()}
+    write_sync_script(tables, fresh_work_dir(spark, "sync-script"))
+    return sync_statements(tables)

@@ -14,6 +14,7 @@ from dossier.plans.build import build_catalog, mart_builders
 from dossier.plans.catalog import CatalogPlan
 from dossier.plans.contracts import MART_CONTRACTS, ContractError, enforce_contract
 from dossier.plans.publish import current_run, read_marts, write_marts
+from dossier.session import checkpoint_root
 from tests.conftest import data_dir
 from tests.fixtures import golden_tables, write_tables
 
@@ -88,3 +89,18 @@ def test_mart_job_writes_its_table(spark):
     files = df.inputFiles()
     assert files and all("/mart_nodes/" in f for f in files)
     assert df.schema == MART_CONTRACTS["mart_nodes"]
+
+
+def test_export_job_writes_the_script(spark):
+    root = checkpoint_root(spark).removeprefix("file:")
+    before = set(glob.glob(f"{root}/sync-script-*"))
+    statements = jobs.export_sync_statements(spark, data_dir("sf0.001"))
+    [script] = set(glob.glob(f"{root}/sync-script-*")) - before
+    assert sorted(os.listdir(script))[0] == "00-delete"
+    text = []
+    for part in sorted(glob.glob(f"{script}/*/part-*")):
+        with open(part, encoding="utf-8") as f:
+            text.append(f.read())
+    written = "".join(text)
+    assert written.startswith("DELETE FROM catalog_datasets;\n")
+    assert written.count("INSERT OR REPLACE INTO ") >= statements.where("phase = 'insert'").count()
