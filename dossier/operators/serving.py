@@ -35,6 +35,12 @@ INTEGER_COLUMNS = frozenset({"is_published", "node_index", "column_index"})
 # Most statements sent in one request to the serving database.
 STATEMENTS_PER_REQUEST = 200
 
+# Columns of the serving column-semantics table, for clearing it when its mart is absent.
+SERVING_COLUMN_SEMANTICS_SCHEMA = (
+    "id string, datasource string, unique_id string, column_name string, "
+    "semantic_role string, semantic_name string, semantic_type string, agg string"
+)
+
 
 def serving_tags(tags_json: Column) -> Column:
     """Tags as JSON text of the same value; NULL for SQL NULL or JSON null."""
@@ -236,40 +242,55 @@ def write_sync_script(tables: Mapping[str, DataFrame], path: str, parallelism: i
             future.result()
 
 
+def serving_tables_from_marts(marts: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+    """The five serving tables projected from stored catalog marts (as ``publish.read_marts`` returns them)."""
+    return {
+        "catalog_datasets": serving_datasets(marts["mart_datasets"]),
+        "catalog_schemas": serving_schemas(marts["mart_schemas"]),
+        "catalog_nodes": serving_nodes(marts["mart_nodes"]),
+        "catalog_columns": serving_columns(marts["mart_columns"], marts["mart_nodes"]),
+        "catalog_column_semantics": serving_column_semantics(marts["mart_column_semantics"]),
+    }
+
+
 def sync_serving(
     tables: Mapping[str, DataFrame],
     url: str,
     properties: Mapping[str, str] | None = None,
     batch_size: int = STATEMENTS_PER_REQUEST,
     max_connections: int = 8,
-) -> dict[str, int]:
+) -> DataFrame:
     """Replace the five serving tables of a JDBC database with the current snapshot.
 
-    Each table is first reduced to its final content (last row per key), then
-    truncated and loaded in batches of ``batch_size`` rows, with at most
-    ``max_connections`` concurrent writers.  Values are bound as parameters,
-    so text holding ';', quotes or '--' arrives unchanged.  A missing
-    column-semantics table loads no rows, with a warning.  Returns the row
-    count loaded per table.
+    Each table is reduced to its final content (last row per key).  All five
+    tables are cleared first, so rows of a datasource that left the input
+    disappear; then each is loaded in batches of ``batch_size`` rows, with at
+    most ``max_connections`` concurrent writers.  Values are bound as
+    parameters, so text holding ';', quotes or '--' arrives unchanged, and a
+    second run leaves the same contents.  A column-semantics table that is
+    absent from ``tables`` is cleared and left empty, with a warning.
+    Returns (table_name, row_count) as read back from the database.
     """
     props = dict(properties or {})
-    counts: dict[str, int] = {}
+    spark = next(iter(tables.values())).sparkSession
+    finals: dict[str, DataFrame] = {}
     for table in SERVING_TABLES:
         df = tables.get(table)
         if df is None:
             if table != "catalog_column_semantics":
                 raise KeyError(f"serving table {table} is missing")
             log.warning("no column semantics to sync; %s is left empty", table)
-            continue
-        final = replace_by_key(df, table).coalesce(max_connections)
-        (
-            final.write.mode("overwrite")
-            .option("truncate", "true")
-            .option("batchsize", str(batch_size))
-            .jdbc(url, table, properties=props)
+            df = spark.createDataFrame([], SERVING_COLUMN_SEMANTICS_SCHEMA)
+        finals[table] = replace_by_key(df, table)
+    for table, final in finals.items():
+        cleared = spark.createDataFrame([], final.schema)
+        cleared.write.mode("overwrite").option("truncate", "true").jdbc(url, table, properties=props)
+    for table, final in finals.items():
+        final.coalesce(max_connections).write.mode("append").option("batchsize", str(batch_size)).jdbc(
+            url, table, properties=props
         )
-        counts[table] = final.count()
-    return counts
+    rows = [(table, spark.read.jdbc(url, table, properties=props).count()) for table in SERVING_TABLES]
+    return spark.createDataFrame(rows, "table_name string, row_count bigint")
 
 
 # DuckDB statements over the raw tables, used to test the Spark plans.

@@ -6,9 +6,9 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
-from dossier.operators import search, semantics
+from dossier.operators import search, semantics, serving
 from dossier.plans.catalog import CatalogPlan
-from dossier.plans.publish import write_marts
+from dossier.plans.publish import read_marts, write_marts
 from dossier.sources.configs import read_metas
 
 log = logging.getLogger(__name__)
@@ -46,6 +46,19 @@ def build_catalog(plan: CatalogPlan, root: str, parallelism: int = 4) -> DataFra
     return plan.spark.createDataFrame(rows, "mart string, row_count bigint")
 
 
+def sync_serving_catalog(
+    spark: SparkSession, root: str, url: str, properties: dict[str, str] | None = None
+) -> DataFrame:
+    """Replace the five serving tables of the JDBC database at ``url`` with the catalog published under ``root``.
+
+    Reads the current snapshot (a missing column-semantics mart gives a
+    warning and an empty table; any other missing mart fails), projects the
+    serving tables and loads them; returns (table_name, row_count).
+    """
+    tables = serving.serving_tables_from_marts(read_marts(spark, root))
+    return serving.sync_serving(tables, url, properties)
+
+
 def generate_dataset_metas(plan: CatalogPlan, out: str) -> DataFrame:
     """Write one JSON meta record per datasource with a usable config, and report gaps.
 

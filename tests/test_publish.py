@@ -8,14 +8,14 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from dossier.operators.serving import write_sync_script
+from dossier.operators.serving import serving_tables_from_marts, write_sync_script
 from dossier.plans import jobs
 from dossier.plans.build import build_catalog, mart_builders
 from dossier.plans.catalog import CatalogPlan
 from dossier.plans.contracts import MART_CONTRACTS, ContractError, enforce_contract
 from dossier.plans.publish import current_run, read_marts, write_marts
 from dossier.session import checkpoint_root
-from tests.conftest import data_dir
+from tests.conftest import assert_same_rows, data_dir, spark_rows
 from tests.fixtures import golden_tables, write_tables
 
 
@@ -104,3 +104,12 @@ def test_export_job_writes_the_script(spark):
     written = "".join(text)
     assert written.startswith("DELETE FROM catalog_datasets;\n")
     assert written.count("INSERT OR REPLACE INTO ") >= statements.where("phase = 'insert'").count()
+
+
+def test_serving_tables_from_published_marts(spark, plan, tmp_path):
+    root = str(tmp_path / "catalog")
+    build_catalog(plan, root)
+    from_marts = serving_tables_from_marts(read_marts(spark, root))
+    for name, df in plan.serving_tables().items():
+        assert from_marts[name].columns == df.columns
+        assert_same_rows(spark_rows(from_marts[name]), spark_rows(df), name)
