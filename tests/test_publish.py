@@ -8,7 +8,13 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from dossier.operators.serving import serving_tables_from_marts, write_sync_script
+from dossier.operators.serving import (
+    SERVING_TABLES,
+    replace_by_key,
+    serving_tables_from_marts,
+    sync_serving,
+    write_sync_script,
+)
 from dossier.plans import jobs
 from dossier.plans.build import build_catalog, mart_builders
 from dossier.plans.catalog import CatalogPlan
@@ -113,3 +119,38 @@ def test_serving_tables_from_published_marts(spark, plan, tmp_path):
     for name, df in plan.serving_tables().items():
         assert from_marts[name].columns == df.columns
         assert_same_rows(spark_rows(from_marts[name]), spark_rows(df), name)
+
+
+@pytest.fixture
+def recorded_jdbc(spark, monkeypatch):
+    """Stand-ins for the JDBC writer and reader that record each write in memory (no database is used)."""
+    from pyspark.sql.readwriter import DataFrameReader, DataFrameWriter
+
+    calls = []
+    stored = {}
+
+    def write(self, url, table, mode=None, properties=None):
+        rows = self._df.collect()
+        calls.append((table, len(rows)))
+        kept = stored[table][1] if rows and table in stored else []
+        stored[table] = (self._df.schema, kept + rows)
+
+    def read(self, url, table, *args, **kwargs):
+        schema, rows = stored[table]
+        return spark.createDataFrame(rows, schema)
+
+    monkeypatch.setattr(DataFrameWriter, "jdbc", write)
+    monkeypatch.setattr(DataFrameReader, "jdbc", read)
+    return calls
+
+
+def test_sync_clears_every_table_before_loading(spark, plan, recorded_jdbc, caplog):
+    tables = dict(plan.serving_tables())
+    del tables["catalog_column_semantics"]
+    counts = {r.table_name: r.row_count for r in sync_serving(tables, "jdbc:example://serving").collect()}
+    assert recorded_jdbc[:5] == [(t, 0) for t in SERVING_TABLES]
+    loads = dict(recorded_jdbc[5:])
+    for table in SERVING_TABLES[:4]:
+        assert loads[table] == counts[table] == replace_by_key(tables[table], table).count()
+    assert counts["catalog_column_semantics"] == 0
+    assert "column semantics" in caplog.text
