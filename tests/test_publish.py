@@ -19,7 +19,7 @@ from dossier.plans import jobs
 from dossier.plans.build import build_catalog, mart_builders
 from dossier.plans.catalog import CatalogPlan
 from dossier.plans.contracts import MART_CONTRACTS, ContractError, enforce_contract
-from dossier.plans.publish import current_run, read_marts, write_marts
+from dossier.plans.publish import current_run, read_marts, write_mart, write_marts
 from dossier.session import checkpoint_root
 from tests.conftest import assert_same_rows, data_dir, spark_rows
 from tests.fixtures import golden_tables, write_tables
@@ -154,3 +154,12 @@ def test_sync_clears_every_table_before_loading(spark, plan, recorded_jdbc, capl
         assert loads[table] == counts[table] == replace_by_key(tables[table], table).count()
     assert counts["catalog_column_semantics"] == 0
     assert "column semantics" in caplog.text
+
+
+def test_write_mart_checks_before_writing(plan, tmp_path):
+    folder = str(tmp_path / "marts")
+    with pytest.raises(ContractError):
+        write_mart(plan.mart_schemas.withColumn("title", F.lit(1)), "mart_schemas", folder)
+    assert not os.path.exists(folder)
+    stored = write_mart(plan.mart_schemas, "mart_schemas", folder)
+    assert_same_rows(spark_rows(stored), spark_rows(plan.mart_schemas), "mart_schemas")
