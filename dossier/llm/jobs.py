@@ -8,7 +8,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dossier.llm import exact_copies as copies
-from dossier.llm import mixing, ngram_join, packing, text, toxicity
+from dossier.llm import (
+    chat,
+    fingerprints,
+    language_id,
+    mixing,
+    ngram_join,
+    packing,
+    surrogates,
+    text,
+    toxicity,
+    url_filter,
+)
 from dossier.session import materialize
 
 
@@ -87,3 +98,42 @@ def take_source_mix(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Da
 def pack_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Where each document's tokens lie in training sequences of 4,096."""
     return packing.pack(docs, tokenizer_file())
+
+
+def formatted_conversations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every logged conversation that no longer one continues, as a training text."""
+    return chat.format_conversations(_table(spark, tables_dir, "conversations"))
+
+
+def edited_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far fingerprints tell a half-rewritten text from an unrelated one."""
+    return fingerprints.compare_with_edits(_table(spark, tables_dir, "documents"))
+
+
+def languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The language of each document, learned from the labelled ones that are not held out."""
+    docs = _table(spark, tables_dir, "documents").select("doc_id", "text", "lang")
+    model = language_id.train(docs.filter(~text.held_out(F.col("doc_id"))))
+    found = language_id.identify(docs, model)
+    return found.select("doc_id", text.held_out(F.col("doc_id")).alias("held_out"), "lang_pred", "score")
+
+
+PAGE_RULES = (("net/", "block"), ("example.net/en/", "allow"), ("example.com/de/", "block"), ("org/fr/", "allow"))
+
+
+def page_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which pages to leave out, by rule or by the words of their address."""
+    pages = _table(spark, tables_dir, "pages")
+    split = pages.select("page_id", url_filter.host_of(F.col("url")).alias("host"), url_filter.path_of(F.col("url")).alias("path"))
+    prose = pages.select(F.regexp_replace("html", r"(?s)<[^>]*>", " ").alias("text"))
+    return url_filter.judge(split, url_filter.train(split, prose), url_filter.Rules(PAGE_RULES))
+
+
+def surrogate_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents with look-alikes in place of personal data.
+
+    The key comes from the session setting ``dossier.surrogateKey``; whoever has it can link a
+    value to its surrogate.
+    """
+    key = spark.conf.get("dossier.surrogateKey", "dossier")
+    return surrogates.replace_personal_data(_table(spark, tables_dir, "documents"), key)
