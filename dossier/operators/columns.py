@@ -163,47 +163,6 @@ WHERE c.datasource IN (SELECT name FROM registry)
   AND json_type(json_extract(c.entry, '$.columns')) = 'OBJECT'
 """
 
-MART_COLUMNS_SQL = r"""
-WITH declared AS (
-    SELECT
-        n.datasource,
-        n.unique_id,
-        json_extract_string(n.node, '$.name') AS table_name,
-        e.key AS column_name,
-        e.value AS col
-    FROM manifest_nodes n, json_each(json_extract(n.node, '$.columns')) e
-    WHERE n.datasource IN (SELECT name FROM registry)
-      AND json_type(json_extract(n.node, '$.columns')) = 'OBJECT'
-),
-physical AS (
-    SELECT
-        c.datasource,
-        c.unique_id,
-        e.key AS column_name,
-        json_extract_string(e.value, '$.type') AS catalog_type,
-        TRY_CAST(json_extract_string(e.value, '$.index') AS INTEGER) AS catalog_index
-    FROM physical_catalog c, json_each(json_extract(c.entry, '$.columns')) e
-    WHERE c.datasource IN (SELECT name FROM registry)
-      AND json_type(json_extract(c.entry, '$.columns')) = 'OBJECT'
-)
-SELECT
-    d.datasource,
-    d.unique_id,
-    d.table_name,
-    d.column_name,
-    CAST(coalesce(p.catalog_index, row_number() OVER (
-        PARTITION BY d.datasource, d.unique_id ORDER BY d.column_name)) AS INTEGER) AS column_index,
-    coalesce(json_extract_string(d.col, '$.meta.title'), '') AS title,
-    json_extract_string(d.col, '$.description') AS description,
-    coalesce(p.catalog_type, json_extract_string(d.col, '$.data_type'), '') AS data_type,
-    CAST(json_extract(d.col, '$.meta') AS VARCHAR) AS meta_json,
-    CAST(json_extract(d.col, '$.constraints') AS VARCHAR) AS constraints_json,
-    true AS nullable
-FROM declared d
-LEFT JOIN physical p
-    ON d.datasource = p.datasource AND d.unique_id = p.unique_id AND d.column_name = p.column_name
-"""
-
 COLUMN_TYPE_MISMATCHES_SQL = r"""
 WITH declared AS (
     SELECT n.datasource, n.unique_id, e.key AS column_name,

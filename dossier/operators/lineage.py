@@ -34,48 +34,32 @@ def _distinct_edges(edges: DataFrame) -> DataFrame:
 def upstream_closure(edges: DataFrame) -> DataFrame:
     """Every ancestor of every node within its datasource, with the shortest distance.
 
-    Breadth-first and semi-naive: each round extends only the pairs found in
-    the previous round by one edge and keeps the pairs not seen before, so a
-    pair's depth is its shortest path and cycles end the search.  Each round is
-    written to the session's checkpoint folder, which cuts the growing lineage
-    and lets a lost executor recompute one round, not all of them.
+    With all pairs up to some distance known, joining those at exactly that
+    distance to all known ones gives every pair up to twice as far, so a chain
+    of any length takes about as many rounds as its length has binary digits.
+    Each round is written to the session's checkpoint folder, which cuts the
+    growing lineage and lets a lost executor recompute one round, not all.
     """
-    step = materialize(_distinct_edges(edges), "lineage-edges")
-    frontier = materialize(
-        step.select(
-            "datasource",
-            F.col("node").alias("unique_id"),
-            F.col("parent").alias("ancestor_id"),
-            F.lit(1).alias("depth"),
+    pair = ["datasource", "unique_id", "ancestor_id"]
+    known = materialize(
+        _distinct_edges(edges).select(
+            "datasource", F.col("node").alias("unique_id"), F.col("parent").alias("ancestor_id"), F.lit(1).alias("depth")
         ),
         "lineage-depth-1",
     )
-    levels = [frontier]
-    seen = frontier.select("datasource", "unique_id", "ancestor_id")
-    depth = 1
-    while not frontier.isEmpty():
-        depth += 1
-        extended = (
-            frontier.alias("f")
-            .join(
-                step.alias("e"),
-                (F.col("f.datasource") == F.col("e.datasource")) & (F.col("f.ancestor_id") == F.col("e.node")),
-            )
-            .select(
-                F.col("f.datasource").alias("datasource"),
-                F.col("f.unique_id").alias("unique_id"),
-                F.col("e.parent").alias("ancestor_id"),
-            )
-            .distinct()
+    reach = 1
+    while not (farthest := known.where(F.col("depth") == reach)).isEmpty():
+        onward = known.select(
+            "datasource", F.col("unique_id").alias("middle"), F.col("ancestor_id").alias("end"), F.col("depth").alias("more")
+        )
+        longer = farthest.withColumnRenamed("ancestor_id", "middle").join(onward, ["datasource", "middle"]).select(
+            "datasource", "unique_id", F.col("end").alias("ancestor_id"), (F.col("depth") + F.col("more")).alias("depth")
+        )
+        reach *= 2
+        known = materialize(
+            known.unionByName(longer).groupBy(*pair).agg(F.min("depth").alias("depth")), f"lineage-depth-{reach}"
         )
-        fresh = extended.join(seen, ["datasource", "unique_id", "ancestor_id"], "left_anti")
-        frontier = materialize(fresh.select("*", F.lit(depth).alias("depth")), f"lineage-depth-{depth}")
-        levels.append(frontier)
-        seen = seen.unionByName(frontier.select("datasource", "unique_id", "ancestor_id"))
-    result = levels[0]
-    for level in levels[1:]:
-        result = result.unionByName(level)
-    return result.select("datasource", "unique_id", "ancestor_id", F.col("depth").cast("int"))
+    return known.select(*pair, F.col("depth").cast("int"))
 
 
 def downstream_impact(edges: DataFrame, closure: DataFrame) -> DataFrame:

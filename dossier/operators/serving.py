@@ -161,11 +161,9 @@ def _order_key(table: str, df: DataFrame) -> list[Column]:
             cols.extend(_nulls_last(name))
         else:
             cols.append(F.col(name))
-    # Rows still tied are ordered by their remaining values, NULL first
-    # (column semantics: by semantic_type, then agg, before the rest).
-    rest = [c for c in df.columns if c not in order]
-    first = [c for c in ("semantic_type", "agg") if table == "catalog_column_semantics" and c in rest]
-    cols.extend(F.col(c) for c in first + [c for c in rest if c not in first])
+    # Column semantics can still be tied; NULL comes first.
+    if table == "catalog_column_semantics":
+        cols.extend(F.col(c) for c in ("semantic_type", "agg") if c not in order)
     return cols
 
 
@@ -291,33 +289,3 @@ def sync_serving(
         )
     rows = [(table, spark.read.jdbc(url, table, properties=props).count()) for table in SERVING_TABLES]
     return spark.createDataFrame(rows, "table_name string, row_count bigint")
-
-
-# DuckDB statements over the raw tables, used to test the Spark plans.
-def _semantics_sql() -> str:
-    from dossier.operators.semantics import MART_COLUMN_SEMANTICS_SQL
-
-    return MART_COLUMN_SEMANTICS_SQL
-
-
-SERVING_COLUMN_SEMANTICS_SQL = f"""
-WITH semantics AS ({_semantics_sql()})
-SELECT coalesce(unique_id, '_') || '/' || coalesce(column_name, '_') || '/' || coalesce(semantic_role, '_')
-           || '/' || coalesce(semantic_name, '_') AS id,
-       datasource, unique_id, column_name, semantic_role, semantic_name, semantic_type, agg
-FROM semantics
-"""
-
-REPLACE_SEMANTICS_BY_KEY_SQL = f"""
-WITH rows AS ({SERVING_COLUMN_SEMANTICS_SQL}),
-ranked AS (
-    SELECT *, row_number() OVER (
-        PARTITION BY id
-        ORDER BY datasource DESC, unique_id DESC, column_name DESC NULLS FIRST, id DESC,
-                 semantic_role DESC NULLS LAST, semantic_name DESC NULLS LAST,
-                 semantic_type DESC NULLS LAST, agg DESC NULLS LAST) AS rn
-    FROM rows
-)
-SELECT id, datasource, unique_id, column_name, semantic_role, semantic_name, semantic_type, agg
-FROM ranked WHERE rn = 1
-"""

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from dossier.operators import audits, columns, datasets, external_sources, lineage, nodes, search, semantics, serving
 from dossier.sources import configs, envelopes
-from dossier.sources.inputs import CatalogInputs, keep_registered
+from dossier.sources.inputs import CatalogInputs
 from dossier.sources.registry import registered_datasources
 
 # Storage target whose public URL prefixes each dataset's DuckLake file.
@@ -105,8 +105,8 @@ class CatalogPlan:
 
     @cached_property
     def node_keys(self) -> DataFrame:
-        """Narrow node fields of registered datasources, filtered after the projection."""
-        return keep_registered(nodes.node_keys(self.inputs.all_manifest_nodes), self.inputs.registry)
+        """Narrow node fields of registered datasources."""
+        return nodes.node_keys(self.inputs.manifest_nodes)
 
     @cached_property
     def inherit_licenses(self) -> DataFrame:
@@ -122,7 +122,7 @@ class CatalogPlan:
 
     @cached_property
     def mart_nodes(self) -> DataFrame:
-        return nodes.mart_nodes_from(self.inputs.all_manifest_nodes, self.node_keys, self.metas)
+        return nodes.mart_nodes_from(self.inputs.manifest_nodes, self.node_keys, self.metas)
 
     # columns
 

@@ -194,9 +194,8 @@ def stream_lineage_edges(spark: SparkSession, base: str) -> DataFrame:
     plan = _plan(spark, base)
     query = start_lineage_edge_stream(
         spark,
-        base,
+        f"{base}/manifest_parents.parquet*",
         plan.inputs.registry,
-        file_pattern="manifest_parents.parquet",
         output_path=f"{work}/edges",
         checkpoint_path=f"{work}/checkpoint",
     )

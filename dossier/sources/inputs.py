@@ -21,6 +21,21 @@ def keep_registered(df: DataFrame, registry: DataFrame, column: str = "datasourc
     return df.join(names, on=column, how="left_semi")
 
 
+def parse_last(df: DataFrame, columns: tuple[str, ...]) -> DataFrame:
+    """The same rows, with ``columns`` out of reach of conditions that would run before df's own filters.
+
+    Otherwise a condition on a parsed value moves below the registry filter,
+    and a malformed row of an unregistered datasource fails the job.  Conditions
+    do not move below a projection that depends on where a row is processed.
+    """
+    here = F.spark_partition_id() >= 0  # always true
+    return df.withColumns({c: F.when(here, F.col(c)) for c in columns if c in df.columns})
+
+
+# The columns that hold JSON text.
+JSON_COLUMNS = ("metadata", "node", "source", "parents", "semantic_model", "entry")
+
+
 class CatalogInputs:
     """Typed readers for the tables of one storage root.
 
@@ -36,7 +51,7 @@ class CatalogInputs:
         return read_table(self.spark, self.base, name)
 
     def _registered(self, name: str) -> DataFrame:
-        return keep_registered(self._read(name), self.registry)
+        return parse_last(keep_registered(self._read(name), self.registry), JSON_COLUMNS)
 
     @cached_property
     def registry(self) -> DataFrame:

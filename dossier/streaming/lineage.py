@@ -22,28 +22,25 @@ def lineage_edge_stream(parents_stream: DataFrame, registry: DataFrame) -> DataF
 
 def start_lineage_edge_stream(
     spark: SparkSession,
-    parents_dir: str,
+    parents_path: str,
     registry: DataFrame,
     output_path: str,
     checkpoint_path: str,
-    file_pattern: str | None = None,
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Append edges from the parent-map Parquet files in ``parents_dir`` to a Parquet table.
+    """Append edges from the parent-map Parquet files at ``parents_path`` to a Parquet table.
 
-    ``file_pattern`` restricts the files read (a glob on file names).  Files
-    added to the folder later are picked up by the next trigger.
+    The path may be a pattern, and a match may be a file or a folder of part
+    files.  Files added later are picked up by the next trigger.
 
     The file sink commits each micro-batch atomically with the checkpoint,
     so a restart from ``checkpoint_path`` neither loses nor repeats edges.
     """
     reader = spark.readStream.schema(INPUT_SCHEMAS["manifest_parents"])
-    if file_pattern:
-        reader = reader.option("pathGlobFilter", file_pattern)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    edges = lineage_edge_stream(reader.parquet(parents_dir), registry)
+    edges = lineage_edge_stream(reader.parquet(parents_path), registry)
     writer = (
         edges.writeStream.format("parquet")
         .option("path", output_path)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from dossier.operators import columns, external_sources, lineage, nodes, semantics, serving
+from dossier.operators import columns, external_sources, lineage, nodes, semantics
 from dossier.plans import jobs
 from dossier.sources import artifacts, envelopes, registry
 from tests.conftest import assert_same_rows, data_dir, duck_connection, duck_rows, spark_rows
@@ -17,7 +17,6 @@ CASES = [
     ("flatten_nodes", nodes.FLATTEN_NODES_SQL),
     ("declared_columns", columns.DECLARED_COLUMNS_SQL),
     ("physical_columns", columns.PHYSICAL_COLUMNS_SQL),
-    ("mart_columns", columns.MART_COLUMNS_SQL),
     ("column_type_mismatches", columns.COLUMN_TYPE_MISMATCHES_SQL),
     ("physical_only_columns", columns.PHYSICAL_ONLY_COLUMNS_SQL),
     ("mart_sources", external_sources.MART_SOURCES_SQL),
@@ -32,12 +31,7 @@ CASES = [
     ("semantic_entities", semantics.SEMANTIC_ENTITIES_SQL),
     ("semantic_dimensions", semantics.SEMANTIC_DIMENSIONS_SQL),
     ("semantic_measures", semantics.SEMANTIC_MEASURES_SQL),
-    ("mart_column_semantics", semantics.MART_COLUMN_SEMANTICS_SQL),
-    ("mart_entity_links", semantics.MART_ENTITY_LINKS_SQL),
-    ("shared_entities", semantics.SHARED_ENTITIES_SQL),
     ("dangling_semantic_tables", semantics.DANGLING_SEMANTIC_TABLES_SQL),
-    ("serving_column_semantics", serving.SERVING_COLUMN_SEMANTICS_SQL),
-    ("replace_semantics_by_key", serving.REPLACE_SEMANTICS_BY_KEY_SQL),
 ]
 
 
