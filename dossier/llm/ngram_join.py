@@ -90,7 +90,10 @@ def sketch_keys(found: np.ndarray, percent: int) -> np.ndarray:
     band = int(np.searchsorted(edges, n, "right"))
     if not band:
         return np.zeros(0, np.int64)
-    for k in (band, band + 1) if 100 * n >= percent * edges[band] else (band,):
+    last = band
+    while 100 * n >= percent * edges[last]:  # a larger set in the next band may still be alike enough
+        last += 1
+    for k in range(band, last + 1):
         # Sets below edges[k] differ in at most this many elements if they are alike enough.
         most = 2 * (edges[k] - 1) * (100 - percent) // (100 + percent)
         place = (found % np.uint64(most + 1)).astype(np.int64)
