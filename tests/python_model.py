@@ -222,6 +222,9 @@ class Model:
 
     # columns
 
+    def mart_columns(self):
+        return [tuple(row.values()) for row in self.columns]
+
     @cached_property
     def columns(self):
         physical = {}

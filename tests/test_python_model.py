@@ -12,7 +12,7 @@ from tests.python_model import Model
 
 NAMES = [
     "normalize_metas", "mart_datasets", "mart_schemas", "mart_nodes", "inherit_licenses", "license_provenance",
-    "published_models", "tags_text", "table_search_entries", "column_search_entries", "mart_search_entries",
+    "mart_columns", "published_models", "tags_text", "table_search_entries", "column_search_entries", "mart_search_entries",
     "serving_datasets", "serving_schemas", "serving_nodes", "serving_columns", "replace_datasets_by_key",
     "replace_schemas_by_key", "replace_nodes_by_key", "replace_columns_by_key", "unconfigured_schemas",
     "colliding_node_ids", "license_inventory", "dataset_overview", "schema_overview",
