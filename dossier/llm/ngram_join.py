@@ -28,11 +28,11 @@ from pyspark.sql.pandas.types import to_arrow_type
 from dossier.llm.components import components
 from dossier.session import materialize
 
-SKETCH_BITS = 2048
+SKETCH_BITS = 2048  # for up to a thousand shingles; twice as many each time that their number doubles
 BAND = 1.4  # a size band ends at this many times its start
 SMALL_GROUP = 24  # documents under one key whose pairs are listed
 CELL = 2000  # documents in one share of a larger group
-SEND_IDS = 2_000_000  # up to so many ids (16 MB) go to every executor instead of shuffling texts
+SEND_IDS = 1_000_000  # up to so many rows of ids or keys go to every executor instead of shuffling what they select
 
 
 def _mix(x: np.ndarray) -> np.ndarray:
@@ -70,6 +70,18 @@ def shingles(text: str | None, words: int = 3) -> np.ndarray:
     return np.unique(total)
 
 
+def _sketch(found: np.ndarray) -> bytes:
+    return _parity(found, SKETCH_BITS << max(0, (max(1, len(found)) - 1) // 1000).bit_length()).tobytes()
+
+
+def _fold(sketch: np.ndarray, size: int) -> np.ndarray:
+    """The sketch that the same shingles have with fewer bits; works on rows of sketches too."""
+    while sketch.shape[-1] > size:
+        half = sketch.shape[-1] // 2
+        sketch = sketch[..., :half] ^ sketch[..., half:]
+    return sketch
+
+
 @functools.cache
 def _edges(percent: int) -> list[int]:
     """Where size bands begin; smaller sets are alike enough only if they are equal."""
@@ -112,7 +124,7 @@ def _profiles(docs: DataFrame, id_col: str, text_col: str, words: int, percent:
             for text in batch.column(1):
                 found = shingles(text.as_py(), words)
                 one, two = (int(np.bitwise_xor.reduce(_mix(found + np.uint64(k)))) if len(found) else 0 for k in (1, 2))
-                rows.append((len(found), one, two, sketch_keys(found, percent), _parity(found, SKETCH_BITS).tobytes()))
+                rows.append((len(found), one, two, sketch_keys(found, percent), _sketch(found)))
             yield pa.RecordBatch.from_arrays(
                 [
                     batch.column(0),
@@ -130,6 +142,11 @@ def _profiles(docs: DataFrame, id_col: str, text_col: str, words: int, percent:
     )
 
 
+def _sent(stored: DataFrame) -> DataFrame:
+    """Ask for a broadcast of a narrow stored table where its rows are few enough."""
+    return F.broadcast(stored) if stored.count() <= SEND_IDS else stored
+
+
 def _with_both(pairs: DataFrame, side: DataFrame) -> DataFrame:
     """Add the columns of ``side`` (id, ...) for a and for b, with that letter in front."""
     for end in ("a", "b"):
@@ -142,10 +159,13 @@ def _near(pairs: DataFrame, percent: int) -> DataFrame:
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            one, two = (np.frombuffer(b"".join(batch.column(k).to_pylist()), np.uint64).reshape(batch.num_rows, -1) for k in (3, 5))
+            differ = []
+            for one, two in zip(batch.column(3), batch.column(5)):
+                one, two = (np.frombuffer(x.as_buffer(), np.uint64) for x in (one, two))
+                size = min(len(one), len(two))
+                differ.append(int(np.bitwise_count(_fold(one, size) ^ _fold(two, size)).sum()))
             sizes = (batch.column(2).to_numpy() + batch.column(4).to_numpy()) * (100 - percent)
-            near = np.bitwise_count(one ^ two).sum(1, dtype=np.int64) * (100 + percent) <= sizes
-            yield batch.select([0, 1]).filter(pa.array(near))
+            yield batch.select([0, 1]).filter(pa.array(np.array(differ, np.int64) * (100 + percent) <= sizes))
 
     kind = pairs.schema["a"].dataType.simpleString()
     return pairs.select("a", "b", "a_n", "a_sketch", "b_n", "b_sketch").mapInArrow(keep, f"a {kind}, b {kind}")
@@ -170,7 +190,9 @@ def _near_in_large(members: DataFrame, sketches: DataFrame, percent: int) -> Dat
         ids, parts = (table.column(k).to_pylist() for k in ("id", "part"))
         _, part = np.unique(parts, return_inverse=True)
         n = table.column("n").to_numpy()
-        sketch = np.frombuffer(b"".join(table.column("sketch").to_pylist()), np.uint64).reshape(len(own), -1)
+        sketches = [np.frombuffer(x, np.uint64) for x in table.column("sketch").to_pylist()]
+        size = min(map(len, sketches))
+        sketch = np.stack([_fold(x, size) for x in sketches])
         second = np.flatnonzero(own == high)
         found = []
         for k in np.flatnonzero(own == low):
@@ -208,9 +230,8 @@ def _linked(pairs: DataFrame, docs: DataFrame, id_col: str, text_col: str, words
 
     kind = docs.schema[id_col].dataType.simpleString()
     ids = materialize(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct(), "linked-ids")
-    small = ids.count() <= SEND_IDS
     wanted = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text")).join(
-        F.broadcast(ids) if small else ids, "id", "left_semi"
+        _sent(ids), "id", "left_semi"
     )
     stored = materialize(wanted.mapInArrow(sets, f"id {kind}, set binary"), "shingle-sets")
     both = _with_both(pairs, stored).select("a", "b", "a_set", "b_set")
@@ -231,11 +252,12 @@ def near_copies(
     profiles = materialize(_profiles(docs, id_col, text_col, words, percent), "profiles")
     same = ["n", "one", "two"]
     classes = materialize(profiles.filter("n > 0").groupBy(same).agg(F.min("id").alias("first")), "equal-sets")
-    firsts = profiles.join(classes.select("first", *[F.col(c).alias(f"_{c}") for c in same]),
-                           (F.col("id") == F.col("first")) & (F.col("n") == F.col("_n")) & (F.col("one") == F.col("_one")))
-    keyed = firsts.select("id", F.explode("keys").alias("key"))
-    shared = keyed.groupBy("key").agg(F.min("id").alias("low"), F.max("id").alias("high")).filter("low < high")
-    members = materialize(keyed.join(shared.select("key"), "key").distinct(), "sketch-groups")
+    others = materialize(
+        profiles.select("id", *same).join(classes, same).filter("id <> first").select("id", *same).distinct(), "repeated-sets"
+    )
+    keyed = profiles.filter("id is not null").join(_sent(others), ["id", *same], "left_anti").select("id", F.explode("keys").alias("key"))
+    shared = materialize(keyed.groupBy("key").count().filter("count > 1").select("key"), "shared-keys")
+    members = materialize(keyed.join(_sent(shared), "key").distinct(), "sketch-groups")
     sketches = profiles.select("id", "n", "sketch")
 
     hubs = members.groupBy("key").agg(F.min("id").alias("hub"))

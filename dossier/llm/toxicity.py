@@ -16,10 +16,11 @@ from __future__ import annotations
 
 import re
 import string
+import uuid
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
-from functools import cache
+from functools import cache, lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -76,15 +77,15 @@ class Landmarks:
     """Words whose kernel with any other word is looked up triple by triple."""
 
     def __init__(self, words: list[str]):
-        vectors = np.zeros((len(words), SLOTS), np.float32)
-        length = np.full(len(words), 1e-6, np.float32)
-        for slot, worth in _triples([w[:WINDOW] for w in words]):
-            np.add.at(vectors, (np.arange(len(words)), slot), worth)
-            length += worth * worth
-        used = np.flatnonzero(vectors.any(0))
-        self.row = np.zeros(SLOTS, np.int32)
+        slots, worths = map(np.array, zip(*_triples([w[:WINDOW] for w in words])))
+        used = np.unique(slots[worths > 0])
+        self.row = np.zeros(SLOTS, np.int32)  # 0: no landmark has the triple
         self.row[used] = np.arange(1, len(used) + 1)
-        self.rows = np.vstack([np.zeros(len(words), np.float32), (vectors[:, used] / np.sqrt(length)[:, None]).T])
+        self.rows = np.zeros((len(used) + 1, len(words)), np.float32)
+        for slot, worth in zip(slots, worths):
+            np.add.at(self.rows, (self.row[slot], np.arange(len(words))), worth)
+        self.rows[0] = 0
+        self.rows /= np.sqrt((worths * worths).sum(0) + 1e-6)
 
     def kernel(self, words: list[str]) -> np.ndarray:
         total = np.zeros((len(words), self.rows.shape[1]), np.float32)
@@ -170,13 +171,19 @@ def _top(texts: list[str | None], known: dict[str, float], model: Model, most: i
     return top
 
 
+@lru_cache(1)
+def _known(key: str) -> dict[str, float]:
+    """Word scores that a worker keeps from one task to the next; ``key`` names the model's use."""
+    return {}
+
+
 def _scored(docs: DataFrame, model: Model, text_col: str, column: str = "score", raw: bool = False, keep_text: bool = False) -> DataFrame:
     """Add ``column``: the probability, or the top word scores if ``raw``."""
-    names = docs.columns
+    names, key = docs.columns, uuid.uuid4().hex
     kept = [n for n in names if keep_text or n != text_col]
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known: dict[str, float] = {}
+        known = _known(key)
         for batch in batches:
             for part in (batch.slice(k, 500) for k in range(0, batch.num_rows, 500)):
                 top = _top(part.column(names.index(text_col)).to_pylist(), known, model)
@@ -189,7 +196,7 @@ def _scored(docs: DataFrame, model: Model, text_col: str, column: str = "score",
 
 def train(
     labelled: DataFrame, text_col: str = "text", label_col: str = "toxic", id_col: str = "doc_id",
-    most: int = 20_000, words: int = 4000, landmarks: int = 256, rounds: int = 3,
+    most: int = 8000, words: int = 4000, landmarks: int = 256, rounds: int = 3,
 ) -> Model:
     """Fit on at most about ``most`` documents of each label, chosen by a hash of their id.
 
