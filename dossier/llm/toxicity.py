@@ -32,7 +32,6 @@ from dossier.session import materialize
 SLOTS = 1 << 18  # that triples are hashed to
 GAP_WORTH = 0.5  # what a triple loses with each skipped character
 OFFSETS = [(a, b) for b in range(2, 5) for a in range(1, b)]
-POWER = 3  # of the kernel: chance likeness counts little
 WINDOW, STEP = 24, 16  # longer words are read in overlapping windows
 TOP = 3  # words that decide about a text
 COST = 10.0
@@ -54,18 +53,19 @@ def _letters() -> np.ndarray:
     return np.array([chr(k).isalpha() or chr(k) in "^$" for k in range(0x110000)])
 
 
-def _triples(words: list[str]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For each place and gap: the slot of every word's triple there, and its worth (0: none)."""
+def _triples(words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Every triple in the words: the number of its word, its slot, and its worth."""
     codes = np.array([f"^{w}$" for w in words], f"U{WINDOW + 2}").view(np.uint32).reshape(len(words), -1)
     codes = np.where(_letters()[codes], codes, 0)[:, : max(map(len, words)) + 2].astype(np.uint64)
-    width = codes.shape[1]
+    width, found = codes.shape[1], []
     for a, b in OFFSETS:
-        for k in range(width - b):
-            one, two, three = codes[:, k], codes[:, k + a], codes[:, k + b]
+        if b < width:
+            one, two, three = codes[:, : width - b], codes[:, a : width - b + a], codes[:, b:]
             full = (one > 0) & (two > 0) & (three > 0)
-            if full.any():
-                slot = (one * np.uint64(0x9E3779B97F4A7C15) ^ two * np.uint64(0xC2B2AE3D27D4EB4F)) + three * np.uint64(0x165667B19E3779F9)
-                yield slot >> np.uint64(46), full * np.float32(GAP_WORTH ** (b - 2))
+            slot = (one[full] * np.uint64(0x9E3779B97F4A7C15) ^ two[full] * np.uint64(0xC2B2AE3D27D4EB4F)) + three[full] * np.uint64(0x165667B19E3779F9)
+            found.append((np.nonzero(full)[0], (slot >> np.uint64(46)).astype(np.int64), np.full(len(slot), GAP_WORTH ** (b - 2))))
+    word, slot, worth = map(np.concatenate, zip(*found))
+    return word, slot, worth
 
 
 def _windows(word: str) -> list[str]:
@@ -77,25 +77,29 @@ class Landmarks:
     """Words whose kernel with any other word is looked up triple by triple."""
 
     def __init__(self, words: list[str]):
-        slots, worths = map(np.array, zip(*_triples([w[:WINDOW] for w in words])))
-        used = np.unique(slots[worths > 0])
-        self.row = np.zeros(SLOTS, np.int32)  # 0: no landmark has the triple
-        self.row[used] = np.arange(1, len(used) + 1)
-        self.rows = np.zeros((len(used) + 1, len(words)), np.float32)
-        for slot, worth in zip(slots, worths):
-            np.add.at(self.rows, (self.row[slot], np.arange(len(words))), worth)
-        self.rows[0] = 0
-        self.rows /= np.sqrt((worths * worths).sum(0) + 1e-6)
-
-    def kernel(self, words: list[str]) -> np.ndarray:
-        total = np.zeros((len(words), self.rows.shape[1]), np.float32)
-        length = np.full(len(words), 1e-6, np.float32)
-        for slot, worth in _triples(words):
-            row = self.row[slot]
-            hit = np.flatnonzero((row > 0) & (worth > 0))
-            total[hit] += self.rows[row[hit]] * worth[hit, None]
-            length += worth * worth
-        return (total / np.sqrt(length)[:, None]) ** POWER
+        word, slot, worth = _triples([w[:WINDOW] for w in words])
+        self.size = len(words)
+        # A triple occurs in few landmarks, so each slot lists those that have it.
+        worth = worth / np.sqrt(np.bincount(word, worth * worth, self.size) + 1e-6)[word]
+        pairs, place = np.unique(slot * self.size + word, return_inverse=True)
+        self.worth = np.bincount(place, worth, len(pairs))
+        self.mark = pairs % self.size
+        self.many = np.bincount(pairs // self.size, minlength=SLOTS)
+        self.first = np.cumsum(self.many) - self.many
+
+    def kernel(self, words: list[str], rows: int = 1000) -> np.ndarray:
+        out = np.zeros((len(words), self.size), np.float32)
+        order = np.argsort([len(w) for w in words], kind="stable")
+        for part in (order[k : k + rows] for k in range(0, len(order), rows)):
+            word, slot, worth = _triples([words[k] for k in part])
+            length = np.sqrt(np.bincount(word, worth * worth, len(part)) + 1e-6)
+            many = self.many[slot]
+            at = np.arange(many.sum()) + np.repeat(self.first[slot] - np.cumsum(many) + many, many)
+            place = np.repeat(word * self.size, many) + self.mark[at]
+            total = np.bincount(place, np.repeat(worth, many) * self.worth[at], len(part) * self.size)
+            near = total.reshape(len(part), -1) / length[:, None]
+            out[part] = near * near * near  # chance likeness counts little
+        return out
 
 
 def _svm(x: np.ndarray, y: np.ndarray, cost: np.ndarray, rounds: int = 40) -> np.ndarray:
