@@ -2,8 +2,7 @@
 
 Each job takes a SparkSession and ``base``, the folder holding the raw input
 tables (``{base}/{table}.parquet``), and returns a DataFrame.  Jobs that
-publish or write results use a fresh folder under the session's shared
-checkpoint root.  Only registered datasources contribute to any result.
+write results use a folder under the session's shared checkpoint root.  Only registered datasources contribute to any result.
 """
 
 from __future__ import annotations
@@ -15,8 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from dossier.operators.serving import replace_by_key, sync_statements, write_sync_script
 from dossier.plans import build
 from dossier.plans.catalog import CatalogPlan
-from dossier.plans.publish import write_mart
-from dossier.session import fresh_work_dir, materialize
+from dossier.plans.publish import register_views, write_mart
+from dossier.session import checkpoint_root, fresh_work_dir, materialize
 from dossier.streaming.lineage import start_lineage_edge_stream
 
 
@@ -159,8 +158,16 @@ def mart_search_entries(spark: SparkSession, base: str) -> DataFrame:
 
 
 def build_catalog(spark: SparkSession, base: str) -> DataFrame:
-    """Rebuild and publish all ten marts under a fresh catalog root; returns (mart, row_count)."""
-    return build.build_catalog(_plan(spark, base), fresh_work_dir(spark, "catalog"))
+    """Rebuild all ten marts, replacing the published ones; returns (mart, row_count).
+
+    The catalog lies in the folder that the session setting
+    ``dossier.catalogRoot`` names, or else in ``catalog`` below the checkpoint
+    root.  Afterwards the session's SQL knows each mart by its name.
+    """
+    root = spark.conf.get("dossier.catalogRoot", None) or f"{checkpoint_root(spark).rstrip('/')}/catalog"
+    counts = build.build_catalog(_plan(spark, base), root)
+    register_views(spark, root)
+    return counts
 
 
 # lineage analysis

@@ -49,6 +49,27 @@ def test_failed_build_keeps_previous_snapshot(spark, plan, tmp_path):
     assert read_marts(spark, root)["mart_nodes"].count() == 4
 
 
+def test_second_build_replaces_the_first_for_sql_readers(spark, tmp_path):
+    tables = golden_tables()
+    base = write_tables(str(tmp_path / "all"), tables)
+    gone = tables["registry"][0][0]
+    fewer = write_tables(str(tmp_path / "fewer"), tables | {"registry": tables["registry"][1:]})
+    spark.conf.set("dossier.catalogRoot", str(tmp_path / "catalog"))
+    try:
+        jobs.build_catalog(spark, base)
+        assert gone in {r.datasource for r in spark.sql("SELECT datasource FROM mart_nodes").collect()}
+        jobs.build_catalog(spark, fewer)
+    finally:
+        spark.conf.unset("dossier.catalogRoot")
+    assert gone not in {r.datasource for r in spark.sql("SELECT datasource FROM mart_nodes").collect()}
+
+
+def test_stored_marts_describe_their_columns(spark, plan, tmp_path):
+    write_mart(plan.mart_schemas, "mart_schemas", str(tmp_path))
+    fields = spark.read.parquet(str(tmp_path / "mart_schemas")).schema.fields
+    assert all(f.metadata["comment"] for f in fields)
+
+
 def test_missing_optional_mart_reads_as_empty(spark, plan, tmp_path):
     root = str(tmp_path / "catalog")
     build_catalog(plan, root)
