@@ -4,8 +4,10 @@ A document is the set of its word n-grams (shingles).  Shingles are combined by
 exclusive or into a sketch of several words, so those that two documents share
 cancel out: where their sketches differ, at least one shingle differs.
 Documents of similar size that are alike enough differ in at most D shingles;
-in a sketch of D + 1 words they agree in one word at least.  Joining on (size
-band, word number, word) therefore misses no pair.
+in a sketch of D + 1 + s words they agree in s + 1 words at least.  So each
+document can leave out its s most common words and joining on (size band, word
+number, word) still misses no pair: the rarest word that two documents share is
+never left out.  Empty words and common passages go that way.
 
 Equal sets are merged first.  Among documents that share a sketch word, all are
 first compared with one hub; those that link to it need no further comparison
@@ -30,6 +32,7 @@ from dossier.session import materialize
 
 SKETCH_BITS = 2048  # for up to a thousand shingles; twice as many each time that their number doubles
 BAND = 1.4  # a size band ends at this many times its start
+BAND_AT = 57  # lowest bit of the band in a key
 SMALL_GROUP = 24  # documents under one key whose pairs are listed
 CELL = 2000  # documents in one share of a larger group
 SEND_IDS = 1_000_000  # up to so many rows of ids or keys go to every executor instead of shuffling what they select
@@ -86,18 +89,26 @@ def _fold(sketch: np.ndarray, size: int) -> np.ndarray:
 def _edges(percent: int) -> list[int]:
     """Where size bands begin; smaller sets are alike enough only if they are equal."""
     edges = [-(-percent // (100 - percent))]
-    while edges[-1] < 1 << 40:
+    while edges[-1] < 1 << 31:  # no text holds as many words
         edges.append(max(edges[-1] + 1, int(edges[-1] * BAND)))
     return edges
 
 
+def _band_words(band: int, percent: int) -> tuple[int, int]:
+    """How many words a band's sketches have, and how many of them a document leaves out."""
+    # Sets below the band's end differ in at most this many elements if they are alike enough.
+    most = 2 * (_edges(percent)[band] - 1) * (100 - percent) // (100 + percent)
+    spare = 2 + most // 6
+    return most + 1 + spare, spare
+
+
 def _parity(values: np.ndarray, bits: int) -> np.ndarray:
     """Sketch of so many bits (a multiple of 64), each flipped once for every value that falls on it."""
     return np.packbits((np.bincount((values % np.uint64(bits)).astype(np.int64), minlength=bits) & 1).astype(np.uint8))
 
 
 def sketch_keys(found: np.ndarray, percent: int) -> np.ndarray:
-    """Join keys: two different sets that are alike enough have one in common."""
+    """Join keys, the band in the upper bits: sets that are alike enough share more of a band's than are left out."""
     n, edges, keys = len(found), _edges(percent), []
     band = int(np.searchsorted(edges, n, "right"))
     if not band:
@@ -106,14 +117,14 @@ def sketch_keys(found: np.ndarray, percent: int) -> np.ndarray:
     while 100 * n >= percent * edges[last]:  # a larger set in the next band may still be alike enough
         last += 1
     for k in range(band, last + 1):
-        # Sets below edges[k] differ in at most this many elements if they are alike enough.
-        most = 2 * (edges[k] - 1) * (100 - percent) // (100 + percent)
-        place = (found % np.uint64(most + 1)).astype(np.int64)
+        size, _ = _band_words(k, percent)
+        place = (found % np.uint64(size)).astype(np.int64)
         order = np.argsort(place, kind="stable")
         filled = np.flatnonzero(np.diff(place[order], prepend=-1))
-        words = np.zeros(most + 1, np.uint64)
+        words = np.zeros(size, np.uint64)
         words[place[order][filled]] = np.bitwise_xor.reduceat(_mix(found[order]), filled)
-        keys.append(_mix(words ^ _mix(np.arange(most + 1, dtype=np.uint64) + np.uint64(k << 40))))
+        mixed = _mix(words ^ _mix(np.arange(size, dtype=np.uint64)))
+        keys.append(mixed >> np.uint64(64 - BAND_AT) | np.uint64(k << BAND_AT))
     return np.concatenate(keys).view(np.int64)
 
 
@@ -147,6 +158,16 @@ def _sent(stored: DataFrame) -> DataFrame:
     return F.broadcast(stored) if stored.count() <= SEND_IDS else stored
 
 
+def _rarest(keyed: DataFrame, percent: int) -> DataFrame:
+    """(id, key) without the keys that each document leaves out of a band, the most common ones."""
+    spare = F.array(*[F.lit(_band_words(k, percent)[1]) for k in range(len(_edges(percent)))])
+    found = keyed.groupBy("id", F.shiftrightunsigned("key", BAND_AT).cast("int").alias("band")).agg(
+        F.sort_array(F.collect_set(F.struct("count", "key")), asc=False).alias("keys")
+    )
+    rest = F.slice("keys", F.get(spare, F.col("band")) + 1, F.size("keys"))
+    return found.select("id", F.explode(rest).alias("kept")).select("id", "kept.key")
+
+
 def _with_both(pairs: DataFrame, side: DataFrame) -> DataFrame:
     """Add the columns of ``side`` (id, ...) for a and for b, with that letter in front."""
     for end in ("a", "b"):
@@ -194,11 +215,13 @@ def _near_in_large(members: DataFrame, sketches: DataFrame, percent: int) -> Dat
         size = min(map(len, sketches))
         sketch = np.stack([_fold(x, size) for x in sketches])
         second = np.flatnonzero(own == high)
-        found = []
+        right, found = sketch[second], []
         for k in np.flatnonzero(own == low):
-            differ = np.bitwise_count(sketch[second] ^ sketch[k]).sum(1, dtype=np.int64)
-            near = differ * (100 + percent) <= (n[second] + n[k]) * (100 - percent)
-            found += [(ids[k], ids[x]) for x in second[near & (part[second] != part[k])]]
+            start = np.searchsorted(second, k, "right") if low[k] == high[k] else 0  # each pair once
+            others = second[start:]
+            differ = np.bitwise_count(right[start:] ^ sketch[k]).sum(1, dtype=np.int64)
+            near = differ * (100 + percent) <= (n[others] + n[k]) * (100 - percent)
+            found += [(ids[k], ids[x]) for x in others[near & (part[others] != part[k])]]
         found = [(min(x), max(x)) for x in found]
         return pa.table({"a": pa.array([x[0] for x in found], kind), "b": pa.array([x[1] for x in found], kind)})
 
@@ -256,8 +279,8 @@ def near_copies(
         profiles.select("id", *same).join(classes, same).filter("id <> first").select("id", *same).distinct(), "repeated-sets"
     )
     keyed = profiles.filter("id is not null").join(_sent(others), ["id", *same], "left_anti").select("id", F.explode("keys").alias("key"))
-    shared = materialize(keyed.groupBy("key").count().filter("count > 1").select("key"), "shared-keys")
-    members = materialize(keyed.join(_sent(shared), "key").distinct(), "sketch-groups")
+    shared = materialize(keyed.groupBy("key").count().filter("count > 1"), "shared-keys")
+    members = materialize(_rarest(keyed.join(_sent(shared), "key"), percent), "sketch-groups")
     sketches = profiles.select("id", "n", "sketch")
 
     hubs = members.groupBy("key").agg(F.min("id").alias("hub"))
