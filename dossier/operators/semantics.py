@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from dossier.functions import json as J
 from dossier.functions.text import is_identifier, or_empty
+from dossier.session import materialize
 
 MART_SEMANTIC_MODEL_COLUMNS = (
     "datasource",
@@ -110,38 +111,26 @@ def _column_of(expr: Column) -> Column:
 
 def mart_column_semantics(models: DataFrame) -> DataFrame:
     """Entities, dimensions and measures stacked, tied to a column when ``expr`` is a plain identifier."""
-    null = F.lit(None).cast("string")
-    entities = semantic_entities(models).select(
-        "datasource",
-        F.col("table_unique_id").alias("unique_id"),
-        _column_of(F.col("expr")).alias("column_name"),
-        F.lit("entity").alias("semantic_role"),
-        F.col("entity_name").alias("semantic_name"),
-        F.col("entity_type").alias("semantic_type"),
-        null.alias("agg"),
-        "description",
-    )
-    dimensions = semantic_dimensions(models).select(
-        "datasource",
-        F.col("table_unique_id").alias("unique_id"),
-        _column_of(F.col("expr")).alias("column_name"),
-        F.lit("dimension").alias("semantic_role"),
-        F.col("dimension_name").alias("semantic_name"),
-        F.col("dimension_type").alias("semantic_type"),
-        null.alias("agg"),
-        "description",
+
+    def marked(section: str, role: str) -> Column:
+        return F.transform(J.elements(F.col("v"), section), lambda e: F.struct(F.lit(role).alias("role"), e.alias("e")))
+
+    members = F.array(marked("entities", "entity"), marked("dimensions", "dimension"), marked("measures", "measure"))
+    stacked = _parsed(models).select(
+        "datasource", "table_unique_id", F.explode(F.flatten(F.filter(members, lambda m: m.isNotNull()))).alias("m")
     )
-    measures = semantic_measures(models).select(
+    e, role = F.col("m.e"), F.col("m.role")
+    name = J.text(e, "name")
+    return stacked.select(
         "datasource",
         F.col("table_unique_id").alias("unique_id"),
-        _column_of(F.col("expr")).alias("column_name"),
-        F.lit("measure").alias("semantic_role"),
-        F.col("measure_name").alias("semantic_name"),
-        null.alias("semantic_type"),
-        "agg",
-        "description",
+        _column_of(F.coalesce(J.text(e, "expr"), name)).alias("column_name"),
+        role.alias("semantic_role"),
+        name.alias("semantic_name"),
+        F.when(role != "measure", J.text(e, "type")).alias("semantic_type"),
+        F.when(role == "measure", J.text(e, "agg")).alias("agg"),
+        or_empty(J.text(e, "description")).alias("description"),
     )
-    return entities.unionByName(dimensions).unionByName(measures)
 
 
 def _row_hash(*cols: str) -> Column:
@@ -157,10 +146,12 @@ def mart_entity_links(entities: DataFrame) -> DataFrame:
     each row takes a fixed cell coordinate from a hash of its values on one
     side and is copied to all k cells on the other, and every pair meets in
     exactly one cell.  Small groups use k = 1 and are joined as they are.
+    The entity rows are stored once, so the models are parsed only once.
     """
     named = entities.where(F.col("entity_name").isNotNull()).select(
         "datasource", "table_unique_id", "entity_name", "entity_type", "expr"
     )
+    named = materialize(named, "entity-rows")
     sizes = named.groupBy("entity_name").agg(F.count(F.lit(1)).alias("group_rows"))
     splits = F.greatest(F.lit(1), F.ceil(F.col("group_rows") / F.lit(LINK_ROWS_PER_TASK)).cast("int"))
     sized = named.join(sizes, "entity_name").select(

@@ -1,9 +1,10 @@
 """The catalog as one lazy plan over the raw inputs of a storage root.
 
-``CatalogPlan`` names every intermediate and output DataFrame once; building
-a DataFrame triggers no Spark action.  Marts, serving projections and reports
-are attributes, so one job composes exactly the pieces it needs and Catalyst
-prunes the rest.
+``CatalogPlan`` names every intermediate and output DataFrame once, built on
+first use.  That starts a Spark job only where rows are stored for several
+later steps: the node index, the lineage closure and the entity links.  Marts,
+serving projections and reports are attributes, so one job composes exactly the
+pieces it needs and Catalyst prunes the rest.
 """
 
 from __future__ import annotations

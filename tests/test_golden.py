@@ -10,7 +10,7 @@ from dossier.plans import jobs
 from dossier.plans.catalog import CatalogPlan
 from dossier.plans.publish import read_marts
 from dossier.operators.serving import replace_by_key, sync_statements
-from tests.fixtures import golden_tables, write_tables
+from tests.fixtures import GEO_TOML, WHEN, golden_tables, write_tables
 
 
 @pytest.fixture(scope="module")
@@ -156,12 +156,31 @@ def test_build_catalog_publishes_all_marts(spark, plan, tmp_path):
         assert sorted(map(repr, df.collect())) == sorted(map(repr, again[name].collect())), name
 
 
-def test_generate_dataset_metas(spark, base, tmp_path):
+def test_generate_dataset_metas(spark, tmp_path):
     from dossier.plans.build import generate_dataset_metas
 
-    plan = CatalogPlan.load(spark, base)
-    out = generate_dataset_metas(plan, str(tmp_path / "metas"))
-    assert sorted(r.datasource for r in out.collect()) == ["geo", "shop"]
+    tables = golden_tables()
+    tables["registry"] += [("bare", "registered without a config"), ("blank", "registered with an empty config")]
+    tables["dataset_configs"] += [("blank", "blank/dataset.toml", "", WHEN), ("old", "old/dataset.toml", GEO_TOML, WHEN)]
+    plan = CatalogPlan.load(spark, write_tables(str(tmp_path / "tables"), tables), default_public_url="https://default.example.org")
+    out = str(tmp_path / "metas")
+    records = {r.datasource: r.asDict() for r in generate_dataset_metas(plan, out).collect()}
+    for r in records.values():
+        r["tags_json"], r["schemas_json"] = json.loads(r["tags_json"]), json.loads(r["schemas_json"])
+    unset = dict.fromkeys(("description", "cover", "repository_url", "schedule", "license", "license_url", "source_url"), "")
+    assert records == {
+        "geo": unset | {
+            "datasource": "geo", "title": "Geo", "tags_json": [], "schemas_json": {},
+            "ducklake_url": "https://default.example.org/geo/ducklake.duckdb",
+        },
+        "shop": unset | {
+            "datasource": "shop", "title": "Shop", "license": "CC-BY-4.0", "tags_json": ["retail", "小売"],
+            "schemas_json": {"main": {"title": "Main", "license": "ODbL"}, "raw": {"license": ""}},
+            "ducklake_url": "https://files.example.org/shop/ducklake.duckdb",
+        },
+    }
+    assert rows(spark.read.json(f"{out}/missing"), "datasource") == [("bare",), ("blank",)]
+    assert rows(spark.read.json(f"{out}/stale"), "datasource", "path") == [("old", "old/dataset.toml")]
 
 
 def test_jobs_run_on_files(spark, base):

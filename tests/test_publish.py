@@ -126,11 +126,13 @@ def test_export_job_writes_the_script(spark):
     assert sorted(os.listdir(script))[0] == "00-delete"
     text = []
     for part in sorted(glob.glob(f"{script}/*/part-*")):
-        with open(part, encoding="utf-8") as f:
+        with open(part, encoding="utf-8", newline="") as f:
             text.append(f.read())
     written = "".join(text)
     assert written.startswith("DELETE FROM catalog_datasets;\n")
-    assert written.count("INSERT OR REPLACE INTO ") >= statements.where("phase = 'insert'").count()
+    expected = [r.statement for r in statements.collect()]
+    assert len(written) == sum(len(s) + 1 for s in expected)
+    assert all(s in written for s in expected[:200])
 
 
 def test_serving_tables_from_published_marts(spark, plan, tmp_path):

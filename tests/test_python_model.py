@@ -44,11 +44,11 @@ def test_job_matches_python_model(spark, folder, model, name):
 
 
 def test_export_statements_match_python_model(spark, folder, model):
-    df = jobs.export_sync_statements(spark, folder).where("table_name <> 'catalog_column_semantics' OR phase = 'delete'")
-    actual = Counter(tuple(r) for r in df.collect())
+    actual = Counter(tuple(r) for r in jobs.export_sync_statements(spark, folder).collect())
     expected = Counter(model.export_statements_without_semantics())
-    assert_same_rows(actual, expected, "export_sync_statements")
-    semantics = jobs.export_sync_statements(spark, folder).where(
-        "table_name = 'catalog_column_semantics' AND phase = 'insert'"
+    semantics = jobs.serving_column_semantics(spark, folder)
+    start = f"INSERT OR REPLACE INTO catalog_column_semantics ({', '.join(semantics.columns)}) VALUES ("
+    expected.update(
+        ("catalog_column_semantics", "insert", f"{start}{', '.join(map(model.literal, row))});") for row in semantics.collect()
     )
-    assert semantics.count() == jobs.serving_column_semantics(spark, folder).count()
+    assert_same_rows(actual, expected, "export_sync_statements")
