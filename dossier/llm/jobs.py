@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -76,16 +77,32 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFra
     return toxicity.drop_toxic(docs, _toxicity_model(spark, tables_dir))
 
 
+def _one_of_each(docs: DataFrame, group: Callable[[DataFrame, str], DataFrame], largest: bool) -> DataFrame:
+    """The row with the largest or smallest doc_id of each group; a null id stays only where all are null.
+
+    Ids may repeat or be null, so rows are told apart by a number that is stored with them.
+    ``group`` gets the rows and the number's name and returns (number, group).
+    """
+    row = "row"
+    while row in docs.columns:
+        row += "_"
+    rows = materialize(docs.withColumn(row, F.monotonically_increasing_id()), "numbered-rows")
+    ids = rows.select(F.col(row).alias("row"), F.col("doc_id").alias("id"))
+    members = materialize(group(rows, row).toDF("row", "group").join(ids, "row"), "copies")
+    best = F.max_by("row", F.struct("id", "row")) if largest else F.min_by("row", F.struct(F.col("id").isNull(), "id", "row"))
+    kept = members.groupBy("group").agg(best.alias("row"))
+    dropped = materialize(members.join(kept, "row", "left_anti").select(F.col("row").alias(row)), "dropped-rows")
+    return rows.join(dropped, row, "left_anti").select(docs.columns)
+
+
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """One document of each text, the one with the largest id; ids are taken as unique."""
-    dropped = materialize(copies.exact_copies(docs).filter("not kept").select("doc_id"), "exact-copies")
-    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    """One row of each text, the one with the largest id."""
+    return _one_of_each(docs, lambda rows, row: copies.exact_copies(rows, row).filter("group_size > 1").select(row, "keep_id"), largest=True)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """One document of each group that shares four fifths of its five-word shingles, the one with the smallest id."""
-    dropped = materialize(ngram_join.near_copies(docs).filter("component_id <> doc_id").select("doc_id"), "near-copies")
-    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    """One row of each group that shares four fifths of its five-word shingles, the one with the smallest id."""
+    return _one_of_each(docs, lambda rows, row: ngram_join.near_copies(rows, row).select(row, "component_id"), largest=False)
 
 
 def take_source_mix(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
