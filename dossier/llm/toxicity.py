@@ -70,7 +70,7 @@ def _triples(words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 def _windows(word: str) -> list[str]:
     """The word, or overlapping parts of a long one."""
-    return [word[k : k + WINDOW] for k in range(0, max(1, len(word) - STEP + 1), STEP)] if len(word) > WINDOW else [word]
+    return [word[k : k + WINDOW] for k in range(0, len(word) - WINDOW + STEP, STEP)] if len(word) > WINDOW else [word]
 
 
 class Landmarks:
