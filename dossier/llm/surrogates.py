@@ -2,9 +2,14 @@
 
 Each e-mail address, phone or card number, IP address, secret and titled name
 is replaced by one of the same form, derived from it and a secret key.  The
-same value gets the same surrogate wherever it occurs, also in another case or
-punctuation.  Different values keep different surrogates: where two meet, or
-one meets a real value, all but one get another try until none does.
+same value gets the same surrogate wherever it occurs, phone and card numbers
+also in another punctuation, e-mail addresses in another case.  Names are
+replaced word by word, so "Mr Smith" stays the namesake of "Mr John Smith", and
+a text's titled names are replaced where they stand without title too.
+
+Different values keep different surrogates: where two meet, or one meets a real
+value, all but one get another try until none does.  Further tries make longer
+surrogates, so there is always a free one.
 """
 
 from __future__ import annotations
@@ -14,10 +19,8 @@ from pyspark.sql import functions as F
 
 from dossier.session import materialize
 
-TITLES = {
-    "female": "Mrs Ms Miss Frau Mme Madame Sra Señora Г-жа",
-    "male": "Mr Herr Monsieur Sr Señor Г-н",
-}
+TITLES = "Mrs Ms Miss Frau Mme Madame Sra Señora Г-жа Mr Herr Monsieur Sr Señor Г-н"
+TITLE = rf"(?:{TITLES.replace(' ', '|')})\.? "
 # Runs that cannot turn out shorter ("++") keep the search from trying each word again and again.
 EMAIL = r"(?<![\p{L}\p{N}._%+\-])[\p{L}\p{N}._%+\-]++@[\p{L}\p{N}\-]+(?:\.[\p{L}\p{N}\-]+)+"
 KINDS = {
@@ -26,9 +29,10 @@ KINDS = {
     "phone": r"\+\p{N}{1,3}[ .\-]?\(?\p{N}{2,4}\)?(?:[ .\-]?\p{N}{2,4}){2,4}|\(\p{N}{3}\) ?\p{N}{3}-\p{N}{4}",
     "card": r"(?<!\p{N})\p{N}{4}(?:[ \-]?\p{N}{4}){3}(?!\p{N})",
     "secret": r"(?<![\p{L}\p{N}])(?=[a-f]*+[0-9])(?=[0-9]*+[a-f])[0-9a-f]{16,}+(?![\p{L}\p{N}])",
-    "name": rf"(?<!\p{{L}})(?:{'|'.join(' '.join(TITLES.values()).split())})\.? \p{{Lu}}\p{{Ll}}+(?: \p{{Lu}}\p{{Ll}}+)?",
+    "name": rf"(?<!\p{{L}}){TITLE}\p{{Lu}}\p{{Ll}}+(?: \p{{Lu}}\p{{Ll}}+)?",
 }
 ENTITY = "|".join(KINDS.values())
+SAME_FORM = 8  # tries for a number, address or secret before it gets longer
 # Characters that may stand for each other: digits, vowels and consonants of one script and case.
 ALIKE = (
     "0123456789", "aeiou", "bcdfghjklmnpqrstvwxyz", "AEIOU", "BCDFGHJKLMNPQRSTVWXYZ",
@@ -37,27 +41,31 @@ ALIKE = (
 
 
 def kind_of(value: Column) -> Column:
-    """Which kind of entity ``value`` is."""
-    found = None
+    """Which kind of entity ``value`` is; a single word of a name is a name."""
+    found = F.when(value.rlike(r"^\p{Lu}\p{Ll}+$"), "name")
     for kind, pattern in KINDS.items():
-        test = value.rlike(f"^(?:{pattern})$")
-        found = F.when(test, kind) if found is None else found.when(test, kind)
+        found = found.when(value.rlike(f"^(?:{pattern})$"), kind)
     return found.otherwise("secret")
 
 
-def identity(value: Column) -> Column:
-    """What two spellings of the same entity have in common."""
-    return F.lower(F.regexp_replace(value, r"[^\p{L}\p{N}@]|(?<=\p{N})\.(?=\p{N})", ""))
+def identity(value: Column, kind: Column) -> Column:
+    """What two spellings of the same entity have in common, and no other entity has."""
+    plain = F.when(kind.isin("phone", "card"), F.regexp_replace(value, r"\P{N}", "")).otherwise(F.lower(value))
+    return F.concat(kind, F.lit(":"), plain)
+
 
+def name_words(value: Column) -> Column:
+    """The words of a titled name without the title."""
+    return F.split(F.regexp_replace(value, f"^{TITLE}", ""), " ")
 
-def surrogate(value: Column, key: str, turn: Column | int = 0) -> Column:
-    """The replacement of one entity; ``turn`` counts the tries before it."""
-    kind = kind_of(value)
-    seed = F.concat_ws("|", F.lit(key), kind, identity(value), (F.lit(turn) if isinstance(turn, int) else turn).cast("string"))
+
+def surrogate(value: Column, kind: Column, key: str, turn: Column) -> Column:
+    """The replacement of one entity, or of one word of a name; ``turn`` counts the tries before it."""
+    seed = F.concat_ws("|", F.lit(key), identity(value, kind), turn.cast("string"))
     # Two hexadecimal digits decide about each character, more are derived for long values.
     stream = lambda at: F.conv(F.substring(F.sha2(F.concat(seed, F.floor(at / 32).cast("string")), 256), (at % 32 * 2 + 1).cast("int"), F.lit(2)), 16, 10).cast("int")
-    kept = F.regexp_extract(value, rf"^(?:(?:{'|'.join(' '.join(TITLES.values()).split())})\.? |\+\p{{N}}{{1,3}})", 0)
-    shown = F.when(kind == "email", F.substring_index(value, "@", 1)).when(kind.isin("name", "phone"), F.substring(value, F.length(kept) + 1, F.length(value))).otherwise(value)
+    kept = F.regexp_extract(value, r"^\+\p{N}", 0)
+    shown = F.when(kind == "email", F.substring_index(value, "@", 1)).when(kind == "phone", F.substring(value, F.length(kept) + 1, F.length(value))).otherwise(value)
 
     def swap(char: Column, at: Column, text: Column) -> Column:
         place = F.length(F.regexp_replace(F.substring(text, F.lit(1), at.cast("int")), r"[^\p{L}\p{N}]", ""))
@@ -71,32 +79,39 @@ def surrogate(value: Column, key: str, turn: Column | int = 0) -> Column:
 
     body = F.transform(F.array(shown), lambda t: F.array_join(F.transform(F.split(t, ""), lambda c, i: swap(c, i, t)), ""))[0]
     octets = F.concat_ws(".", *[(stream(F.lit(k)) % 223 + 1).cast("string") for k in range(4)])
-    woman = value.rlike(rf"^(?:{TITLES['female'].replace(' ', '|')})\.? ")
-    cyrillic = value.rlike(r"\p{IsCyrillic}$")
-    # First names end in "a" for women and in "o" for men, or their Cyrillic counterparts.
-    last = F.when(woman, F.when(cyrillic, "а").otherwise("a")).otherwise(F.when(cyrillic, "н").otherwise("o"))
-    named = F.concat(kept, F.regexp_replace(body, r"^(\p{L}+)\p{L}", F.concat(F.lit("$1"), last)))
+    # What further tries add.
+    more = F.sha2(F.concat(seed, F.lit("more")), 256)
+    letters = F.when(value.rlike(r"\p{IsCyrillic}$"), F.translate(more, "0123456789abcdef", "бвгдклмнпрстаеио")).otherwise(
+        F.translate(more, "0123456789abcdef", "bcdfglmnprstaeio")
+    )
+    digits = F.translate(more, "abcdef", "012345")
+    late = F.substring(digits, F.lit(1), F.greatest(turn - SAME_FORM, F.lit(0)))
+    # A last "a" or "o" often tells a woman's name from a man's.
+    last = F.when(value.rlike("[aoа]$"), F.right(value, F.lit(1))).otherwise(F.right(body, F.lit(1)))
+    named = F.concat(F.substring(body, F.lit(1), F.length(body) - 1), F.substring(letters, F.lit(1), turn), last)
+    domain = F.concat(F.lit("@mail"), (stream(F.lit(63)) % 10).cast("string"), F.substring(digits, F.lit(1), turn), F.lit(".example.org"))
     return (
-        F.when(kind == "email", F.concat(body, F.lit("@mail"), (stream(F.lit(63)) % 10).cast("string"), F.lit(".example.org")))
-        .when(kind == "ip", octets).when(kind == "name", named).when(kind == "phone", F.concat(kept, body)).otherwise(body)
+        F.when(kind == "email", F.concat(body, domain)).when(kind == "name", named)
+        .when(kind == "ip", F.concat(octets, F.when(late != "", F.concat(F.lit("."), late)).otherwise("")))
+        .otherwise(F.concat(kept, body, late))
     )
 
 
 def _retries(found: DataFrame, key: str) -> DataFrame:
     """(identity, turn) of the entities whose first surrogate was taken."""
     state = materialize(
-        found.groupBy(identity(F.col("value")).alias("identity")).agg(F.min("value").alias("value")).withColumn("turn", F.lit(0)), "entities"
+        found.groupBy("identity", "kind").agg(F.min("value").alias("value")).withColumn("turn", F.lit(0)), "entities"
     )
     while True:
-        tried = state.withColumn("new", identity(surrogate(F.col("value"), key, F.col("turn"))))
+        tried = state.withColumn("new", identity(surrogate(F.col("value"), F.col("kind"), key, F.col("turn")), F.col("kind")))
         owner = tried.groupBy("new").agg(F.min(F.struct("turn", "identity")).alias("owner"))
         real = state.select(F.col("identity").alias("new"), F.lit(True).alias("real"))
         judged = tried.join(owner, "new").join(real, "new", "left")
         again = F.coalesce("real", F.lit(False)) | (F.col("owner.identity") != F.col("identity"))
-        state = materialize(judged.select("identity", "value", "turn", again.alias("again")), "surrogates")
+        state = materialize(judged.select("identity", "kind", "value", "turn", again.alias("again")), "surrogates")
         if state.filter("again").isEmpty():
             return state.filter("turn > 0").select("identity", "turn")
-        state = state.select("identity", "value", (F.col("turn") + F.col("again").cast("int")).alias("turn"))
+        state = state.select("identity", "kind", "value", (F.col("turn") + F.col("again").cast("int")).alias("turn"))
 
 
 def replace_personal_data(docs: DataFrame, key: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -106,24 +121,48 @@ def replace_personal_data(docs: DataFrame, key: str, id_col: str = "doc_id", tex
     """
     texts = docs.select(id_col, F.col(text_col).alias("text"))
     entities = F.regexp_extract_all("text", F.lit(ENTITY), F.lit(0))
-    found = materialize(texts.select(id_col, F.explode(entities).alias("value")), "occurrences")
+    words = F.when(F.col("kind") == "name", name_words(F.col("value"))).otherwise(F.array("value"))
+    found = texts.select(id_col, F.explode(entities).alias("value")).withColumn("kind", kind_of(F.col("value")))
+    found = found.select(id_col, "kind", F.explode(words).alias("value"))
+    found = materialize(found.withColumn("identity", identity(F.col("value"), F.col("kind"))), "occurrences")
     retries = _retries(found, key)
-    marked = found.withColumn("identity", identity(F.col("value"))).join(retries, "identity").groupBy(id_col).agg(
+    marked = found.join(retries, "identity").groupBy(F.col(id_col).alias("of")).agg(
         F.map_from_entries(F.collect_set(F.struct("identity", "turn"))).alias("turns")
     )
     marked = materialize(marked, "retried")
     if marked.isEmpty():
         texts = texts.withColumn("turns", F.lit(None).cast("map<string,int>"))
     else:
-        texts = texts.join(marked, id_col, "left")
-    turn = lambda value: F.coalesce(F.get(F.array(F.col("turns")[identity(value)]), F.lit(0)), F.lit(0))
-    texts = texts.withColumn("values", entities)
-    news = F.transform("values", lambda v: surrogate(v, key, turn(v)))
-    between = F.split("text", ENTITY, -1)
+        texts = texts.join(marked, F.col(id_col).eqNullSafe(F.col("of")), "left").drop("of")
+
+    def new(value: Column, kind: Column) -> Column:
+        turn = F.coalesce(F.get(F.array(F.col("turns")[identity(value, kind)]), F.lit(0)), F.lit(0))
+        return surrogate(value, kind, key, turn)
+
+    texts = texts.withColumn("values", F.transform(entities, lambda v: F.struct(v.alias("value"), kind_of(v).alias("kind"))))
+    titled = F.filter("values", lambda v: v["kind"] == "name")
+    texts = texts.withColumn("names", F.array_distinct(F.flatten(F.transform(titled, lambda v: name_words(v["value"])))))
+    texts = texts.withColumn("aliases", F.transform("names", lambda n: new(n, F.lit("name"))))
+    alias = lambda n: F.get("aliases", (F.array_position("names", n) - 1).cast("int"))
+    news = F.transform("values", lambda v: F.when(
+        v["kind"] == "name",
+        F.concat(F.regexp_extract(v["value"], f"^{TITLE}", 0), F.array_join(F.transform(name_words(v["value"]), alias), " ")),
+    ).otherwise(new(v["value"], v["kind"])))
+
+    # No surrogate is a real name, so one name after the other can be replaced.
+    rename = lambda part: F.aggregate(F.arrays_zip("names", "aliases"), part, lambda t, n: F.regexp_replace(
+        t, F.concat(F.lit(r"(?<!\p{L})"), n["names"], F.lit(r"(?!\p{L})")), n["aliases"]
+    ))
+    named = F.size("names") > 0
+    one = F.concat(F.lit("(?:"), F.array_join("names", "|"), F.lit(r")(?!\p{L})"))
+    mention = F.concat(F.lit(r"(?<!\p{L})"), one, F.lit("(?: "), one, F.lit(")*"))
+    texts = texts.withColumn("between", F.split("text", ENTITY, -1))
+    mentions = F.when(named, F.aggregate("between", F.lit(0), lambda n, part: n + F.regexp_count(part, mention))).otherwise(0)
+    between = F.when(named, F.transform("between", rename)).otherwise(F.col("between"))
     whole = F.array_join(F.flatten(F.zip_with(between, news, lambda a, b: F.array(a, F.coalesce(b, F.lit(""))))), "")
     return texts.select(
         id_col,
         F.when(F.size("values") > 0, whole).otherwise(F.col("text")).alias("text"),
-        F.coalesce(F.size("values"), F.lit(0)).alias("entities"),
-        F.array_sort(F.array_distinct(F.transform("values", kind_of))).alias("kinds"),
+        F.coalesce(F.size("values") + mentions, F.lit(0)).alias("entities"),
+        F.array_sort(F.array_distinct(F.transform("values", lambda v: v["kind"]))).alias("kinds"),
     )
