@@ -2,8 +2,10 @@
 
 Common words ("the", "und", "de") are spread evenly over running text and rare
 in menus and other furniture of a page.  Each is an anchor: the two content
-words that follow it form a signature.  A document's fingerprint is the set of
-its signatures, so a changed passage changes its own signatures only.
+words that follow it form a signature.  Where no such place occurs for long, as
+in lists, tables and other languages, each pair of words forms one instead.  A
+document's fingerprint is the set of its signatures, so a changed passage
+changes its own signatures only.
 """
 
 from __future__ import annotations
@@ -22,6 +24,7 @@ ANCHORS = (
     "au avec dans de du en est et la le les par pas pour que qui sur un une "
     "al con del el las lo los para por se su una y"
 ).split()
+SILENT = 12  # words without a signature that are left out at most
 
 
 def _let(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -32,28 +35,38 @@ def _let(value: Column, use: Callable[[Column], Column]) -> Column:
 def signatures(text: Column, anchors: list[str] = ANCHORS) -> Column:
     """Sorted distinct 32-bit signatures of a text.
 
-    Words are runs of letters, lower-cased.  A text where no anchor precedes a
-    content word has every word as an anchor; one without letters has no
-    signature.
+    Words are runs of letters, lower-cased.  Stretches of more than ``SILENT``
+    words where no anchor precedes a content word have every word as an anchor,
+    and so has a text that is one such stretch, however short.  A text without
+    letters has no signature.
     """
     words = F.filter(F.split(F.lower(text), r"[^\p{L}]+"), lambda w: w != "")
 
-    def chains(words: Column) -> Column:
-        spots = F.transform(words, lambda w, i: F.struct(w.alias("word"), F.get(words, i - 1).alias("before")))
+    def places(words: Column) -> Column:
+        spots = F.transform(words, lambda w, i: F.struct(w.alias("word"), F.get(words, i - 1).alias("before"), i.alias("at")))
         content = F.filter(spots, lambda s: ~s["word"].isin(anchors))
-        return _let(content, lambda c: F.transform(
-            F.filter(
-                F.transform(c, lambda s, i: F.struct(s["word"].alias("one"), F.get(c, i + 1)["word"].alias("two"), s["before"].alias("anchor"))),
-                lambda s: s["anchor"].isin(anchors),
-            ),
-            lambda s: F.hash(s["anchor"], s["one"], s["two"]),
+        return _let(content, lambda c: F.filter(
+            F.transform(c, lambda s, i: F.struct(s["word"].alias("one"), F.get(c, i + 1)["word"].alias("two"), s["before"].alias("anchor"), s["at"].alias("at"))),
+            lambda s: s["anchor"].isin(anchors),
         ))
 
-    def either(words: Column) -> Column:
-        plain = F.transform(words, lambda w, i: F.hash(w, F.get(words, i + 1)))
-        return _let(chains(words), lambda found: F.when(F.size(found) > 0, found).otherwise(plain))
+    def pairs(words: Column, found: Column) -> Column:
+        """Of the stretches before, between and after the places found."""
+        starts = F.concat(F.array(F.lit(0)), F.transform(found, lambda s: s["at"] + 1))
+        stretches = F.transform(starts, lambda start, i: F.struct(
+            start.alias("start"), (F.coalesce(F.get(found, i)["at"], F.size(words)) - start).alias("length")
+        ))
+        long_ = F.filter(stretches, lambda s: (s["length"] > SILENT) | (F.size(found) == 0))
+        return F.flatten(F.transform(long_, lambda s: F.transform(
+            F.slice(words, s["start"] + 1, s["length"]), lambda w, i: F.hash(w, F.get(words, s["start"] + i + 1))
+        )))
+
+    def both(words: Column) -> Column:
+        return _let(places(words), lambda found: F.concat(
+            F.transform(found, lambda s: F.hash(s["anchor"], s["one"], s["two"])), pairs(words, found)
+        ))
 
-    return F.array_sort(F.array_distinct(_let(words, either)))
+    return F.array_sort(F.array_distinct(_let(words, both)))
 
 
 def likeness(one: Column, two: Column, least: float = 0.02) -> Column:
