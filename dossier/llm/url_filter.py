@@ -4,6 +4,10 @@ Rules decide first.  For other pages, the host's name is split into the words
 it was made of ("cheappills" into "cheap" and "pills"): of all ways to split
 it, the one whose words are most frequent, by a unigram model and Viterbi's
 algorithm.  Naive Bayes then weighs the words of host and path.
+
+Word counts and weights stay in stored tables, whatever their size.  Hosts and
+pages are dealt into small groups, and each group fetches only the entries that
+it needs.
 """
 
 from __future__ import annotations
@@ -11,17 +15,18 @@ from __future__ import annotations
 import math
 import re
 from collections import Counter
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass, field
-from functools import lru_cache
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dossier.llm.text import UPPER
+from dossier.session import materialize
 
 LONGEST = 24  # letters in a word of a host name
+GROUP = 100  # hosts or pages that look up their words together
 NAME = re.compile(r"[^\W\d_]+")
 # Words that mark a host as unwanted; pages on such hosts teach the classifier the rest.
 UNWANTED = (
@@ -66,15 +71,14 @@ class Rules:
 
 
 class Splitter:
-    """Splits joined words; ``counts`` says how often each known word occurs."""
+    """Splits joined words; ``counts`` says how often each known word occurs, ``total`` how often all do."""
 
-    def __init__(self, counts: dict[str, int]):
-        total = sum(counts.values()) + 1
+    def __init__(self, counts: dict[str, int], total: int | None = None):
+        total = total or sum(counts.values()) + 1
         self.cost = {w: math.log(total / n) for w, n in counts.items()}
         self.unknown = math.log(total)
-        self.split = lru_cache(100_000)(self._split)
 
-    def _split(self, name: str) -> tuple[str, ...]:
+    def split(self, name: str) -> tuple[str, ...]:
         best: list[tuple[float, int]] = [(0.0, 0)]
         for end in range(1, len(name) + 1):
             # An unknown word costs more with each letter, so known words win where they cover a name.
@@ -91,55 +95,97 @@ class Splitter:
 
 @dataclass(frozen=True)
 class Model:
-    counts: dict[str, int]  # known words
-    weights: dict[str, float]  # by word: log odds of an unwanted page
+    counts: DataFrame  # (word, n): known words
+    total: int  # of all n, and 1
+    weights: DataFrame  # (word, weight): log odds of an unwanted page
     prior: float
 
 
-def _words(splitter: Splitter, host: str, path: str) -> list[str]:
-    own = [w for name in NAME.findall(host) for w in splitter.split(name)]
-    return own + [f"/{w.lower()}" for w in NAME.findall(path)]
+def _path_words(path: str) -> list[str]:
+    return [f"/{w.lower()}" for w in NAME.findall(path)]
+
+
+def _group(rows: DataFrame, *columns: str) -> Column:
+    """The number of a row's group, by a hash of ``columns``."""
+    return F.pmod(F.xxhash64(*columns), F.lit(rows.count() // GROUP + 1))
+
+
+def _looked_up(rows: DataFrame, needs: Callable[..., set[str]], table: DataFrame) -> DataFrame:
+    """(rows, known) for each ``group`` of ``rows``: its rows, and the entries of ``table`` that it needs."""
+    columns = [c for c in rows.columns if c != "group"]
+
+    def words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found: set[tuple[int, str]] = set()
+            for group, *row in zip(*(c.to_pylist() for c in batch.columns)):
+                found.update((group, w) for w in needs(*row))
+            yield pa.RecordBatch.from_arrays([pa.array([f[0] for f in found], pa.int64()), pa.array([f[1] for f in found], pa.string())], ["group", "word"])
+
+    read = [c for c in columns if c in ("host", "path", "own")]
+    known = rows.select("group", *read).mapInArrow(words, "group long, word string").distinct().join(table.toDF("word", "value"), "word")
+    known = known.groupBy("group").agg(F.map_from_entries(F.collect_list(F.struct("word", "value"))).alias("known"))
+    return rows.groupBy("group").agg(F.collect_list(F.struct(*columns)).alias("rows")).join(known, "group", "left").select("rows", "known")
 
 
-def train(pages: DataFrame, texts: DataFrame, unwanted: Sequence[str] = UNWANTED, known: int = 50_000) -> Model:
+def _with_host_words(pages: DataFrame, counts: DataFrame, total: int) -> DataFrame:
+    """Add ``own``, the words that the host's name was made of."""
+
+    def parts(host: str) -> set[str]:
+        return {n[k:end] for n in NAME.findall(host) for k in range(len(n)) for end in range(k + 1, min(len(n), k + LONGEST) + 1)}
+
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for rows, known in zip(batch.column(0), batch.column(1)):
+                splitter = Splitter(dict(known.as_py() or ()), total)
+                hosts = [r["host"] for r in rows.as_py()]
+                own = [[w for name in NAME.findall(host) for w in splitter.split(name)] for host in hosts]
+                yield pa.RecordBatch.from_arrays([pa.array(hosts, pa.string()), pa.array(own, pa.list_(pa.string()))], ["host", "own"])
+
+    hosts = materialize(pages.select("host").distinct(), "hosts")
+    hosts = _looked_up(hosts.withColumn("group", _group(hosts, "host")), parts, counts)
+    return pages.join(materialize(hosts.mapInArrow(split, "host string, own array<string>"), "host-words"), "host")
+
+
+def train(pages: DataFrame, texts: DataFrame, unwanted: Sequence[str] = UNWANTED) -> Model:
     """Learn from all ``pages`` (host, path) and the running text of ``texts`` (text).
 
-    The ``known`` most frequent words of the texts, words between hyphens in
-    host names and the ``unwanted`` ones make up the vocabulary for splitting.
+    All words of the texts, words between hyphens in host names and the
+    ``unwanted`` ones make up the vocabulary for splitting.
     """
+    spark = pages.sparkSession
     words = texts.select(F.explode(F.regexp_extract_all(F.lower("text"), F.lit(r"\p{L}{2,24}"), F.lit(0))).alias("word"))
     parts = pages.filter("host like '%-%'").select(F.explode(F.regexp_extract_all("host", F.lit(r"(?<=-)\p{L}+|\p{L}+(?=-)"), F.lit(0))).alias("word"))
-    table = words.unionByName(parts).groupBy("word").count().orderBy(F.desc("count"), "word").limit(known)
-    counts = Counter({r["word"]: r["count"] for r in table.collect()})
-    middle = max(1, sum(counts.values()) // (len(counts) + 1))
-    counts.update({w: middle for w in unwanted})
+    counts = materialize(words.unionByName(parts).groupBy("word").agg(F.count(F.lit(1)).alias("n")), "word-counts")
+    size = counts.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n"), F.count(F.lit(1)).alias("words")).first()
+    middle = max(1, size["n"] // (size["words"] + 1))
+    counts = counts.filter(~F.col("word").isin(*unwanted)).unionByName(spark.createDataFrame([(w, middle) for w in set(unwanted)], "word string, n long"))
+    total = counts.agg(F.sum("n")).first()[0] + 1
     bad = frozenset(unwanted)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        splitter = Splitter(counts)
         for batch in batches:
             seen: Counter = Counter()
-            for host, path in zip(*(c.to_pylist() for c in batch.columns)):
-                own = _words(splitter, host, path)
+            for own, path in zip(*(c.to_pylist() for c in batch.columns)):
                 label = not bad.isdisjoint(own)
-                seen.update((w, label) for w in own)
+                seen.update((w, label) for w in own + _path_words(path))
                 seen["", label] += 1
             yield pa.RecordBatch.from_arrays(
                 [pa.array([k[0] for k in seen], pa.string()), pa.array([k[1] for k in seen], pa.bool_()), pa.array(list(seen.values()), pa.int64())], ["word", "bad", "n"]
             )
 
-    table = pages.select("host", "path").mapInArrow(count, "word string, bad boolean, n long").groupBy("word").agg(
+    read = _with_host_words(pages.select("host", "path"), counts, total).select("own", "path")
+    table = materialize(read.mapInArrow(count, "word string, bad boolean, n long").groupBy("word").agg(
         *[F.coalesce(F.sum(F.when(F.col("bad") == b, F.col("n"))), F.lit(0)).alias(c) for c, b in (("bad", True), ("good", False))]
-    )
+    ), "page-words")
     sizes = table.agg(*[F.sum(F.when(F.col("word") != "", F.col(c))).alias(c) for c in ("bad", "good")], F.count(F.lit(1)).alias("words")).first()
-    total = {c: (sizes[c] or 0) + sizes["words"] + 1 for c in ("bad", "good")}
-    rows = table.orderBy(F.desc(F.col("bad") + F.col("good")), "word").limit(4 * known).collect()
-    weights = {r["word"]: math.log((r["bad"] + 1) / total["bad"]) - math.log((r["good"] + 1) / total["good"]) for r in rows}
-    pages_of = next(((r["bad"], r["good"]) for r in rows if not r["word"]), (0, 0))
-    weights.pop("", None)
-    for w in unwanted:  # also where no page has the word yet
-        weights.setdefault(w, math.log(total["good"] / total["bad"]) + math.log(10))
-    return Model(dict(counts), weights, math.log((pages_of[0] + 1) / (pages_of[1] + 1)))
+    all_ = {c: (sizes[c] or 0) + sizes["words"] + 1 for c in ("bad", "good")}
+    weight = F.log((F.col("bad") + 1) / all_["bad"]) - F.log((F.col("good") + 1) / all_["good"])
+    seen = {r["word"]: r for r in table.filter(F.col("word").isin("", *unwanted)).collect()}
+    # Also where no page has the word yet.
+    new = [(w, math.log(all_["good"] / all_["bad"]) + math.log(10)) for w in bad - seen.keys()]
+    weights = table.filter("word <> ''").select("word", weight.alias("weight")).unionByName(spark.createDataFrame(new, "word string, weight double"))
+    pages_of = (seen[""]["bad"], seen[""]["good"]) if "" in seen else (0, 0)
+    return Model(counts, total, weights, math.log((pages_of[0] + 1) / (pages_of[1] + 1)))
 
 
 def judge(pages: DataFrame, model: Model, rules: Rules, id_col: str = "page_id") -> DataFrame:
@@ -148,21 +194,25 @@ def judge(pages: DataFrame, model: Model, rules: Rules, id_col: str = "page_id")
     verdict is ``block`` or ``allow``.  A page without host is allowed unless a
     rule fits; the score is the log odds that the page is unwanted.
     """
+    prior = model.prior
 
     def decide(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        splitter = Splitter(model.counts)
         for batch in batches:
-            rows = []
-            for host, path in zip(batch.column(1).to_pylist(), batch.column(2).to_pylist()):
-                rule, verdict = rules.match(host, path)
-                own = _words(splitter, host, path)
-                score = model.prior + sum(model.weights.get(w, 0.0) for w in own)
-                rows.append((rule, verdict or ("block" if own and score > 0 else "allow"), score, " ".join(own)))
-            kinds = (pa.string(), pa.string(), pa.float64(), pa.string())
-            yield pa.RecordBatch.from_arrays([*batch.columns, *(pa.array([r[k] for r in rows], t) for k, t in enumerate(kinds))], names)
+            for part, known in zip(batch.column(0), batch.column(1)):
+                columns, weights, rows = part.values.flatten(), dict(known.as_py() or ()), []
+                for host, path, own in zip(*(c.to_pylist() for c in columns[1:])):
+                    rule, verdict = rules.match(host, path)
+                    own = own + _path_words(path)
+                    score = prior + sum(weights.get(w, 0.0) for w in own)
+                    rows.append((rule, verdict or ("block" if own and score > 0 else "allow"), score, " ".join(own)))
+                kinds = (pa.string(), pa.string(), pa.float64(), pa.string())
+                yield pa.RecordBatch.from_arrays([*columns[:3], *(pa.array([r[k] for r in rows], t) for k, t in enumerate(kinds))], names)
 
     names = [id_col, "host", "path", "rule", "verdict", "score", "words"]
     kind = pages.schema[id_col].dataType.simpleString()
-    return pages.select(id_col, "host", "path").mapInArrow(
+    read = _with_host_words(pages.select(id_col, "host", "path"), model.counts, model.total).select(id_col, "host", "path", "own")
+    read = materialize(read, "pages-read")
+    read = read.withColumn("group", _group(read, id_col, "host", "path"))
+    return _looked_up(read, lambda host, path, own: {*own, *_path_words(path)}, model.weights).mapInArrow(
         decide, f"`{id_col}` {kind}, host string, path string, rule string, verdict string, score double, words string"
     )
