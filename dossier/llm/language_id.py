@@ -1,6 +1,6 @@
 """Language of a text from Bloom filters that hold one bit per language.
 
-Each slot of the filter is a mask of languages.  A character n-gram sets the
+Each slot of the filter is a mask of languages, of as many 64-bit words as they need.  A character n-gram sets the
 bit of every language it is typical of in a few slots; looking it up and
 combining the slots gives all languages that have it at once.  A text belongs
 to the language that has most of its n-grams, after taking off what the filter
@@ -49,7 +49,7 @@ def _slots(grams: np.ndarray, size: int) -> list[np.ndarray]:
 @dataclass(frozen=True)
 class Model:
     languages: list[str]
-    masks: np.ndarray  # by slot: bit k is set for languages[k]
+    masks: np.ndarray  # by slot and word: bit k % 64 of word k // 64 is set for languages[k]
     chance: np.ndarray  # by language: share of unseen n-grams that the filter reports
 
     def predict(self, text: str | None) -> tuple[str, float]:
@@ -57,7 +57,7 @@ class Model:
             return UNKNOWN, 0.0
         grams = grams_of(text)
         held = np.bitwise_and.reduce([self.masks[s] for s in _slots(grams, len(self.masks))])
-        bits = np.array([np.count_nonzero(held & np.uint64(1 << k)) for k in range(len(self.languages))])
+        bits = np.array([np.count_nonzero(held[:, k // 64] & np.uint64(1 << k % 64)) for k in range(len(self.languages))])
         share = np.maximum(0, (bits / len(grams) - self.chance) / (1 - self.chance))
         best = int(share.argmax())
         return self.languages[best], float(share[best] / share.sum()) if share.sum() else 0.0
@@ -71,16 +71,16 @@ def train(
 
     An n-gram is typical of a language if a hundredth of its documents have it
     and no other language has it ten times as often; ``grams`` bounds how many
-    are kept for each.  At most 64 languages are learned, those with most documents.
+    are kept for each.
     """
     rows = labelled.filter(F.col(lang_col).isNotNull()).select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.col(lang_col).alias("lang"))
-    counts = rows.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(64).collect()
+    counts = rows.groupBy("lang").count().collect()
     languages = sorted(r["lang"] for r in counts)
     if not languages:
-        return Model([], np.zeros(size, np.uint64), np.zeros(0))
+        return Model([], np.zeros((size, 1), np.uint64), np.zeros(0))
     shares = F.create_map(*[F.lit(x) for r in counts for x in (r["lang"], min(1.0, most / r["count"]))])
     place = F.pmod(F.xxhash64("id"), F.lit(1 << 20)) / float(1 << 20)
-    sample = rows.filter(F.col("lang").isin(languages)).filter(place < shares[F.col("lang")])
+    sample = rows.filter(place < shares[F.col("lang")])
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -98,13 +98,17 @@ def train(
     top = F.max("share").over(Window.partitionBy("gram"))
     rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("share"), "gram"))
     table = materialize(table.withColumn("top", top).filter("share * 10 >= top").withColumn("rank", rank).filter(F.col("rank") <= grams), "language-grams")
-    masks, chance = np.zeros(size, np.uint64), []
-    for k, lang in enumerate(languages):
-        own = np.array([r["gram"] for r in table.filter(F.col("lang") == lang).select("gram").collect()], np.int64).view(np.uint64)
-        for slot in _slots(own, size):
-            masks[slot] |= np.uint64(1 << k)
-        full = np.count_nonzero(masks & np.uint64(1 << k)) / size
-        chance.append(full**HASHES)
+    masks, chance = np.zeros((size, (len(languages) + 63) // 64), np.uint64), []
+    for word in range(masks.shape[1]):
+        part = languages[64 * word : 64 * word + 64]
+        own: dict[str, list[int]] = {lang: [] for lang in part}
+        for r in table.filter(F.col("lang").isin(part)).select("lang", "gram").toLocalIterator():
+            own[r["lang"]].append(r["gram"])
+        for k, lang in enumerate(part):
+            for slot in _slots(np.array(own.pop(lang), np.int64).view(np.uint64), size):
+                masks[slot, word] |= np.uint64(1 << k)
+            full = np.count_nonzero(masks[:, word] & np.uint64(1 << k)) / size
+            chance.append(full**HASHES)
     return Model(languages, masks, np.array(chance))
 
 
