@@ -14,6 +14,8 @@ surrogates, so there is always a free one.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -59,9 +61,18 @@ def name_words(value: Column) -> Column:
     return F.split(F.regexp_replace(value, f"^{TITLE}", ""), " ")
 
 
+def _let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with the value computed once."""
+    return F.transform(F.array(value), use)[0]
+
+
 def surrogate(value: Column, kind: Column, key: str, turn: Column) -> Column:
     """The replacement of one entity, or of one word of a name; ``turn`` counts the tries before it."""
-    seed = F.concat_ws("|", F.lit(key), identity(value, kind), turn.cast("string"))
+    given = F.struct(turn.alias("turn"), F.concat_ws("|", F.lit(key), identity(value, kind), turn.cast("string")).alias("seed"))
+    return _let(given, lambda g: _seeded(value, kind, g["turn"], g["seed"]))
+
+
+def _seeded(value: Column, kind: Column, turn: Column, seed: Column) -> Column:
     # Two hexadecimal digits decide about each character, more are derived for long values.
     stream = lambda at: F.conv(F.substring(F.sha2(F.concat(seed, F.floor(at / 32).cast("string")), 256), (at % 32 * 2 + 1).cast("int"), F.lit(2)), 16, 10).cast("int")
     kept = F.regexp_extract(value, r"^\+\p{N}", 0)
@@ -87,8 +98,8 @@ def surrogate(value: Column, kind: Column, key: str, turn: Column) -> Column:
     digits = F.translate(more, "abcdef", "012345")
     late = F.substring(digits, F.lit(1), F.greatest(turn - SAME_FORM, F.lit(0)))
     # A last "a" or "o" often tells a woman's name from a man's.
-    last = F.when(value.rlike("[aoа]$"), F.right(value, F.lit(1))).otherwise(F.right(body, F.lit(1)))
-    named = F.concat(F.substring(body, F.lit(1), F.length(body) - 1), F.substring(letters, F.lit(1), turn), last)
+    last = lambda b: F.substring(F.when(value.rlike("[aoа]$"), value).otherwise(b), -1, 1)
+    named = _let(body, lambda b: F.concat(F.substring(b, F.lit(1), F.length(b) - 1), F.substring(letters, F.lit(1), turn), last(b)))
     domain = F.concat(F.lit("@mail"), (stream(F.lit(63)) % 10).cast("string"), F.substring(digits, F.lit(1), turn), F.lit(".example.org"))
     return (
         F.when(kind == "email", F.concat(body, domain)).when(kind == "name", named)
