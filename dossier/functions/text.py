@@ -62,3 +62,14 @@ def sql_integer(col: Column) -> Column:
 def id_part(col: Column) -> Column:
     """A part of a composite id, with '_' standing for NULL."""
     return F.coalesce(col, F.lit("_"))
+
+
+def utc_timestamp(iso_text: Column) -> Column:
+    """ISO text as a timestamp with its microseconds, read as UTC unless it names an offset; NULL when it is neither."""
+    zoned = F.when(iso_text.rlike(r"(?:Z|[+-]\d\d(?::?\d\d)?)\z"), iso_text).otherwise(F.concat(iso_text, F.lit("Z")))
+    return F.try_to_timestamp(zoned)
+
+
+def sql_text(value: str) -> str:
+    """A Spark SQL string literal for a fixed text, such as a comment or a location."""
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"

@@ -38,6 +38,20 @@ def toml_to_json(content: str, location: str) -> str:
     return json.dumps(_jsonable(doc), ensure_ascii=False, separators=(",", ":"))
 
 
+def _parses(content: str | None) -> bool:
+    try:
+        tomllib.loads(content)
+    except (tomllib.TOMLDecodeError, RecursionError, TypeError):
+        return False
+    return True
+
+
+def check_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Add ``readable``: whether the text is TOML; nothing is raised."""
+    for batch in batches:
+        yield batch.assign(readable=[_parses(text) for text in batch["text"]])
+
+
 def convert_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Map batches of (datasource, path, content) to (datasource, path, config_json)."""
     for batch in batches:

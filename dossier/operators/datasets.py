@@ -66,12 +66,3 @@ def mart_schemas(metas: DataFrame) -> DataFrame:
     return declared_schemas(metas).select(
         "datasource", "schema_name", J.text(F.col("entry"), "title").alias("title")
     )
-
-
-def dataset_dependencies(spark) -> DataFrame:
-    """Dependencies of one dataset on another's DuckLake file: (datasource, alias, ducklake_url).
-
-    No artifact declares such dependencies yet, so the relation is typed and
-    empty; readers can rely on its shape before any rows exist.
-    """
-    return spark.createDataFrame([], "datasource string, alias string, ducklake_url string")

@@ -222,34 +222,3 @@ def mart_nodes_from(wide_nodes: DataFrame, keys: DataFrame, metas: DataFrame) ->
 def mart_nodes(nodes: DataFrame, metas: DataFrame) -> DataFrame:
     """The node mart: flattened nodes (without columns_json), inherited licences and the index."""
     return mart_nodes_from(nodes, node_keys(nodes), metas)
-
-
-# DuckDB statement of flatten_nodes over the raw tables, used to test the Spark plan.
-FLATTEN_NODES_SQL = r"""
-SELECT
-    datasource,
-    unique_id,
-    json_extract_string(node, '$.resource_type') AS resource_type,
-    json_extract_string(node, '$.name') AS name,
-    json_extract_string(node, '$.schema') AS schema_name,
-    json_extract_string(node, '$.database') AS database,
-    json_extract_string(node, '$.alias') AS alias,
-    json_extract_string(node, '$.description') AS description,
-    json_extract_string(node, '$.access') AS access,
-    json_extract_string(node, '$.config.materialized') AS materialized,
-    json_extract_string(node, '$.original_file_path') AS file_path,
-    coalesce(json_extract_string(node, '$.meta.title'), '') AS title,
-    coalesce(CAST(json_extract_string(node, '$.meta.published') AS BOOLEAN), false) AS is_published,
-    CAST(json_extract(node, '$.meta.tags') AS VARCHAR) AS tags_json,
-    CAST(json_extract(node, '$.meta') AS VARCHAR) AS meta_json,
-    CAST(json_extract(node, '$.config') AS VARCHAR) AS config_json,
-    CAST(json_extract(node, '$.depends_on') AS VARCHAR) AS depends_on_json,
-    CAST(json_extract(node, '$.refs') AS VARCHAR) AS refs_json,
-    CAST(json_extract(node, '$.sources') AS VARCHAR) AS sources_json,
-    CAST(json_extract(node, '$.fqn') AS VARCHAR) AS fqn_json,
-    CAST(json_extract(node, '$.columns') AS VARCHAR) AS columns_json,
-    nullif(regexp_replace(json_extract_string(node, '$.compiled_code'), '^\p{Zs}+|\p{Zs}+$', '', 'g'), '')
-        AS compiled_code
-FROM manifest_nodes
-WHERE datasource IN (SELECT name FROM registry)
-"""

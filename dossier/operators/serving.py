@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from dossier.functions import json as J
 from dossier.functions.text import id_part, or_empty, sql_integer, sql_literal
+from dossier.session import materialize
 
 log = logging.getLogger(__name__)
 
@@ -260,6 +261,10 @@ def sync_serving(
 ) -> DataFrame:
     """Replace the five serving tables of a JDBC database with the current snapshot.
 
+    Meant for databases that Spark has a dialect for (PostgreSQL, MySQL, SQL
+    Server and others), where clearing keeps a table's definition; elsewhere Spark
+    may drop and recreate the table.
+
     Each table is reduced to its final content (last row per key).  All five
     tables are cleared first, so rows of a datasource that left the input
     disappear; then each is loaded in batches of ``batch_size`` rows, with at
@@ -279,7 +284,8 @@ def sync_serving(
                 raise KeyError(f"serving table {table} is missing")
             log.warning("no column semantics to sync; %s is left empty", table)
             df = spark.createDataFrame([], SERVING_COLUMN_SEMANTICS_SCHEMA)
-        finals[table] = replace_by_key(df, table)
+        # Stored first: the few writers below would otherwise compute the rows too.
+        finals[table] = materialize(replace_by_key(df, table), f"final-{table}")
     for table, final in finals.items():
         cleared = spark.createDataFrame([], final.schema)
         cleared.write.mode("overwrite").option("truncate", "true").jdbc(url, table, properties=props)

@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from dossier.operators import search, semantics, serving
 from dossier.plans.catalog import CatalogPlan
-from dossier.plans.publish import read_marts, write_marts
-from dossier.sources.configs import read_metas
+from dossier.plans.publish import read_marts, rows_by_datasource, write_marts
+from dossier.sources.configs import read_metas, require_records, write_metas
+from dossier.sources.inputs import CatalogInputs
 
 log = logging.getLogger(__name__)
 
@@ -46,6 +47,22 @@ def build_catalog(plan: CatalogPlan, root: str, parallelism: int = 4) -> DataFra
     return plan.spark.createDataFrame(rows, "mart string, row_count bigint")
 
 
+def build_catalog_from_metas(inputs: CatalogInputs, meta_paths: list[str], root: str, strict: bool = False) -> DataFrame:
+    """Rebuild and publish the catalog from stored meta records, reading no config.
+
+    ``meta_paths`` names the JSON records, which may lie in several storage
+    roots, by patterns such as ``{storage root}/*_meta.json``.  A registered
+    datasource without a record keeps its nodes, without licences from a config;
+    with ``strict`` the build fails before writing and names all such datasources.
+    Returns (mart, datasource, row_count).
+    """
+    metas = read_metas(inputs.spark, *meta_paths)
+    if strict:
+        require_records(inputs.registry, metas)
+    build_catalog(CatalogPlan(inputs, stored_metas=metas), root)
+    return rows_by_datasource(read_marts(inputs.spark, root))
+
+
 def sync_serving_catalog(
     spark: SparkSession, root: str, url: str, properties: dict[str, str] | None = None
 ) -> DataFrame:
@@ -68,7 +85,7 @@ def generate_dataset_metas(plan: CatalogPlan, out: str) -> DataFrame:
     warnings.  Returns the meta records as written.
     """
     spark: SparkSession = plan.spark
-    plan.metas.write.mode("errorifexists").json(f"{out}/metas")
+    write_metas(plan.metas, f"{out}/metas")
     plan.missing_configs.write.mode("errorifexists").json(f"{out}/missing")
     plan.stale_configs.write.mode("errorifexists").json(f"{out}/stale")
     report_schemas = {"missing": "datasource string", "stale": "datasource string, path string"}
@@ -76,4 +93,4 @@ def generate_dataset_metas(plan: CatalogPlan, out: str) -> DataFrame:
         n = spark.read.schema(report_schema).json(f"{out}/{kind}").count()
         if n:
             log.warning("%d %s dataset configs, listed in %s/%s", n, kind, out, kind)
-    return read_metas(spark, f"{out}/metas")
+    return read_metas(spark, f"{out}/metas", multi_line=False)

@@ -13,9 +13,11 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from dossier.operators import audits, columns, datasets, external_sources, lineage, nodes, search, semantics, serving
-from dossier.sources import configs, envelopes
-from dossier.sources.inputs import CatalogInputs
+from dossier.operators import (
+    audits, columns, datasets, external_sources, health, joinable, lineage, metrics, nodes, search, semantics, serving,
+)
+from dossier.sources import configs, envelopes, quarantine
+from dossier.sources.inputs import CatalogInputs, keep_registered
 from dossier.sources.registry import registered_datasources
 
 # Storage target whose public URL prefixes each dataset's DuckLake file.
@@ -32,10 +34,13 @@ class CatalogPlan:
         inputs: CatalogInputs,
         target: str = DEFAULT_TARGET,
         default_public_url: str = DEFAULT_PUBLIC_URL,
+        stored_metas: DataFrame | None = None,
     ):
+        """``stored_metas``: meta records normalised earlier (``configs.read_metas``), in place of the TOML configs."""
         self.inputs = inputs
         self.target = target
         self.default_public_url = default_public_url
+        self.stored_metas = stored_metas
 
     @classmethod
     def load(cls, spark: SparkSession, base: str, **settings) -> CatalogPlan:
@@ -61,6 +66,8 @@ class CatalogPlan:
 
     @cached_property
     def metas(self) -> DataFrame:
+        if self.stored_metas is not None:
+            return keep_registered(self.stored_metas, self.inputs.registry)
         return configs.normalize_metas(self.config_documents, self.target, self.default_public_url)
 
     @cached_property
@@ -88,6 +95,11 @@ class CatalogPlan:
     def read_catalogs(self) -> DataFrame:
         return envelopes.read_catalogs(self.inputs.physical_catalog, self.inputs.manifest_nodes)
 
+    @cached_property
+    def quarantined(self) -> DataFrame:
+        """Faulty entries of registered datasources, stored with their text."""
+        return quarantine.quarantine_entries({name: getattr(self.inputs, name) for name in quarantine.ENTRY_COLUMNS})
+
     # datasets and schemas
 
     @cached_property
@@ -212,6 +224,22 @@ class CatalogPlan:
     def dangling_semantic_tables(self) -> DataFrame:
         return semantics.dangling_semantic_tables(self.inputs.manifest_semantic_models, self.inputs.manifest_nodes)
 
+    @cached_property
+    def joinable_table_groups(self) -> DataFrame:
+        return joinable.joinable_table_groups(self.semantic_entities)
+
+    @cached_property
+    def join_key_type_conflicts(self) -> DataFrame:
+        return joinable.join_key_type_conflicts(self.mart_column_semantics, self.mart_columns)
+
+    @cached_property
+    def metric_lineage(self) -> DataFrame:
+        return metrics.metric_lineage(self.inputs.semantic_manifest)
+
+    @cached_property
+    def semantic_manifest_drift(self) -> DataFrame:
+        return metrics.semantic_manifest_drift(self.inputs.manifest_semantic_models, self.inputs.semantic_manifest)
+
     # search
 
     @cached_property
@@ -274,6 +302,22 @@ class CatalogPlan:
     def export_sync_statements(self) -> DataFrame:
         return serving.sync_statements(self.serving_tables())
 
+    # health of published tables
+
+    @cached_property
+    def published_model_health(self) -> DataFrame:
+        published = search.published_models(self.node_keys)
+        return health.published_model_health(published, self.node_keys, self.mart_lineage_edges, self.inputs.run_results)
+
+    @cached_property
+    def upstream_license_audit(self) -> DataFrame:
+        published = search.published_models(self.resolved_node_keys)
+        return health.upstream_license_audit(self.resolved_node_keys, published, self.upstream_closure)
+
+    @cached_property
+    def inherited_column_docs(self) -> DataFrame:
+        return health.inherited_column_docs(self.declared_columns, self.upstream_closure)
+
     # reports
 
     @cached_property

@@ -14,9 +14,12 @@ from pyspark.sql import DataFrame, SparkSession
 from dossier.operators.serving import replace_by_key, sync_statements, write_sync_script
 from dossier.plans import build
 from dossier.plans.catalog import CatalogPlan
-from dossier.plans.publish import register_views, write_mart
-from dossier.session import checkpoint_root, fresh_work_dir, materialize
+from dossier.plans.publish import catalog_dictionary as describe_columns
+from dossier.plans.publish import publish_views, write_mart
+from dossier.session import fresh_work_dir, materialize, stable_root
+from dossier.sources.quarantine import quarantine_faults
 from dossier.streaming.lineage import start_lineage_edge_stream
+from dossier.streaming.runs import read_run_monitor, start_run_monitor
 
 
 def _plan(spark: SparkSession, base: str) -> CatalogPlan:
@@ -66,6 +69,11 @@ def read_catalogs(spark: SparkSession, base: str) -> DataFrame:
     return _plan(spark, base).read_catalogs
 
 
+def quarantine_artifacts(spark: SparkSession, base: str) -> DataFrame:
+    """Entries that would fail a build or lose content, one row a fault; their texts are stored in a quarantine table."""
+    return quarantine_faults(_plan(spark, base).quarantined)
+
+
 # marts and their steps
 
 
@@ -157,19 +165,30 @@ def mart_search_entries(spark: SparkSession, base: str) -> DataFrame:
     return _stored_mart(spark, base, "mart_search_entries")
 
 
+def catalog_root(spark: SparkSession) -> str:
+    """Where the catalog is published: the setting ``dossier.catalogRoot``, or else ``catalog`` in the checkpoint folder."""
+    return spark.conf.get("dossier.catalogRoot", None) or f"{stable_root(spark).rstrip('/')}/catalog"
+
+
 def build_catalog(spark: SparkSession, base: str) -> DataFrame:
     """Rebuild all ten marts, replacing the published ones; returns (mart, row_count).
 
-    The catalog lies in the folder that the session setting
-    ``dossier.catalogRoot`` names, or else in ``catalog`` below the checkpoint
-    root.  Afterwards the session's SQL knows each mart by its name.
+    Later applications with the same checkpoint folder find and replace the same
+    catalog.  Afterwards SQL knows each mart by its name.
     """
-    root = spark.conf.get("dossier.catalogRoot", None) or f"{checkpoint_root(spark).rstrip('/')}/catalog"
+    root = catalog_root(spark)
     counts = build.build_catalog(_plan(spark, base), root)
-    register_views(spark, root)
+    publish_views(spark, root)
     return counts
 
 
+def catalog_dictionary(spark: SparkSession, base: str) -> DataFrame:
+    """Build the catalog, name its marts in SQL, and list their columns with type, description and fill."""
+    root = catalog_root(spark)
+    build.build_catalog(_plan(spark, base), root)
+    return materialize(describe_columns(spark, publish_views(spark, root)), "dictionary")
+
+
 # lineage analysis
 
 
@@ -195,13 +214,32 @@ def dangling_lineage_parents(spark: SparkSession, base: str) -> DataFrame:
     return _plan(spark, base).dangling_lineage_parents
 
 
+def _one_name(path: str) -> str:
+    """A pattern that matches just ``path``: streams read a single file only by a pattern."""
+    return f"{path[:-1]}[{path[-1]}]"
+
+
+def stream_run_monitor(spark: SparkSession, base: str) -> DataFrame:
+    """Run the build monitor over the run results until caught up; per dataset and status, what has finished."""
+    work = fresh_work_dir(spark, "run-monitor")
+    query = start_run_monitor(
+        spark,
+        _one_name(f"{base}/run_results.parquet"),
+        _plan(spark, base).inputs.registry,
+        output_path=f"{work}/totals",
+        checkpoint_path=f"{work}/checkpoint",
+    )
+    query.awaitTermination()
+    return read_run_monitor(spark, f"{work}/totals")
+
+
 def stream_lineage_edges(spark: SparkSession, base: str) -> DataFrame:
     """Run the lineage-edge stream over the parent-map table until caught up; return the output table."""
     work = fresh_work_dir(spark, "lineage-stream")
     plan = _plan(spark, base)
     query = start_lineage_edge_stream(
         spark,
-        f"{base}/manifest_parents.parquet*",
+        _one_name(f"{base}/manifest_parents.parquet"),
         plan.inputs.registry,
         output_path=f"{work}/edges",
         checkpoint_path=f"{work}/checkpoint",
@@ -223,6 +261,44 @@ def dangling_semantic_tables(spark: SparkSession, base: str) -> DataFrame:
     return _plan(spark, base).dangling_semantic_tables
 
 
+def joinable_table_groups(spark: SparkSession, base: str) -> DataFrame:
+    """Groups of tables that shared entities make joinable, directly or through other tables."""
+    return _plan(spark, base).joinable_table_groups
+
+
+def join_key_type_conflicts(spark: SparkSession, base: str) -> DataFrame:
+    """Shared entities whose key columns have different types, so that joins need a cast."""
+    return _plan(spark, base).join_key_type_conflicts
+
+
+def metric_lineage(spark: SparkSession, base: str) -> DataFrame:
+    """Every metric traced to its measures, with references that are broken or ambiguous."""
+    return _plan(spark, base).metric_lineage
+
+
+def semantic_manifest_drift(spark: SparkSession, base: str) -> DataFrame:
+    """Semantic models and members that only one of manifest and semantic manifest has."""
+    return _plan(spark, base).semantic_manifest_drift
+
+
+# health of published tables
+
+
+def published_model_health(spark: SparkSession, base: str) -> DataFrame:
+    """When each published table was last refreshed, and what failed on it or upstream of it."""
+    return _plan(spark, base).published_model_health
+
+
+def upstream_license_audit(spark: SparkSession, base: str) -> DataFrame:
+    """Published tables that build on data under other licences than their own."""
+    return _plan(spark, base).upstream_license_audit
+
+
+def inherited_column_docs(spark: SparkSession, base: str) -> DataFrame:
+    """Descriptions for undocumented columns, from the nearest upstream table that has one."""
+    return _plan(spark, base).inherited_column_docs
+
+
 # column analysis
 
 

@@ -10,8 +10,11 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings the catalog jobs are tuned for; a cluster deployment passes the same
 # keys through spark-submit.
@@ -68,13 +71,44 @@ def checkpoint_root(spark: SparkSession) -> str:
     return sc.getCheckpointDir() or configured
 
 
+def stable_root(spark: SparkSession) -> str:
+    """The configured checkpoint folder itself, the same in every application.
+
+    Spark keeps each application's checkpoints in a folder of their own below
+    it; what later applications are to find must not lie there.
+    """
+    return spark.conf.get("spark.checkpoint.dir", None) or checkpoint_root(spark)
+
+
+# Folders that this process made, the only ones it may remove.
+_made: set[str] = set()
+# Folders of the innermost ``working_tables`` block.
+_working: ContextVar[list[str] | None] = ContextVar("working_tables", default=None)
+
+
+def claim_folder(path: str) -> str:
+    """Note ``path``, which the caller is about to create under a new name, as made by this process."""
+    _made.add(path)
+    return path
+
+
+def remove_folder(spark: SparkSession, path: str) -> bool:
+    """Delete a folder that this process made; any other path is left alone.  Returns whether it was deleted."""
+    if path not in _made:
+        return False
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    target.getFileSystem(spark._jsc.hadoopConfiguration()).delete(target, True)
+    _made.discard(path)
+    return True
+
+
 def fresh_work_dir(spark: SparkSession, purpose: str) -> str:
     """A new, unique folder under the shared checkpoint root for one job run."""
     root = checkpoint_root(spark)
-    return f"{root.rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
+    return claim_folder(f"{root.rstrip('/')}/{purpose}-{uuid.uuid4().hex}")
 
 
-def materialize(df, purpose: str):
+def materialize(df: DataFrame, purpose: str) -> DataFrame:
     """Write ``df`` once as Parquet under the shared checkpoint root and return it read back.
 
     This cuts the lineage like a checkpoint but computes the input only once,
@@ -83,5 +117,33 @@ def materialize(df, purpose: str):
     """
     spark = df.sparkSession
     path = fresh_work_dir(spark, purpose)
+    if (working := _working.get()) is not None:
+        working.append(path)
     df.write.mode("errorifexists").parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+@contextmanager
+def working_tables(spark: SparkSession) -> Iterator[None]:
+    """Remove the tables that ``materialize`` stores within the block when it ends.
+
+    What is to outlive the block has to be stored by ``materialize_beyond``, since a
+    DataFrame reads its tables only when it is used.
+    """
+    made: list[str] = []
+    token = _working.set(made)
+    try:
+        yield
+    finally:
+        _working.reset(token)
+        for path in made:
+            remove_folder(spark, path)
+
+
+def materialize_beyond(df: DataFrame, purpose: str) -> DataFrame:
+    """``materialize`` within a ``working_tables`` block for a result that outlives it."""
+    token = _working.set(None)
+    try:
+        return materialize(df, purpose)
+    finally:
+        _working.reset(token)

@@ -7,7 +7,7 @@ JSON document.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -100,11 +100,42 @@ def stale_configs(registry: DataFrame, configs: DataFrame) -> DataFrame:
     return configs.join(names, "datasource", "left_anti").select("datasource", "path")
 
 
-def meta_schema() -> T.StructType:
-    """Schema of a meta record: twelve text fields."""
-    return T.StructType([T.StructField(c, T.StringType()) for c in META_COLUMNS])
+# Fields of a stored meta record that hold JSON values rather than text, and the columns they become.
+_META_VALUES = {"tags_json": "tags", "schemas_json": "schemas"}
 
 
-def read_metas(spark, path: str) -> DataFrame:
-    """Meta records written as JSON lines (one per datasource), read with their declared schema."""
-    return spark.read.schema(meta_schema()).json(path)
+class MissingRecordsError(ValueError):
+    """Registered datasources without a stored meta record."""
+
+
+def write_metas(metas: DataFrame, path: str) -> None:
+    """Store meta records as JSON lines, with tags and schemas as JSON values."""
+    values = [F.parse_json(c).alias(_META_VALUES[c]) if c in _META_VALUES else F.col(c) for c in META_COLUMNS]
+    metas.select(*values).write.mode("errorifexists").json(path)
+
+
+def read_metas(spark: SparkSession, *paths: str, multi_line: bool = True) -> DataFrame:
+    """Meta records from the JSON files at one or more places, patterns included.
+
+    A record belongs to the datasource that it names itself, wherever it lies.
+    ``multi_line=False`` reads files with one record a line, as ``write_metas``
+    stores them; otherwise each file holds one record, on any number of lines.
+    Absent text fields are '', absent tags ``[]`` and absent schemas ``{}``.
+    """
+    kinds = ", ".join(f"{_META_VALUES.get(c, c)} {'variant' if c in _META_VALUES else 'string'}" for c in META_COLUMNS)
+    empty = {"tags_json": "[]", "schemas_json": "{}"}
+    fields = [
+        F.coalesce(F.to_json(_META_VALUES[c]) if c in _META_VALUES else F.col(c), F.lit(empty.get(c, ""))).alias(c)
+        for c in META_COLUMNS
+        if c != "datasource"
+    ]
+    records = spark.read.schema(kinds).option("multiLine", multi_line).json(list(paths))
+    return records.where(F.col("datasource").isNotNull()).select("datasource", *fields)
+
+
+def require_records(registry: DataFrame, metas: DataFrame) -> None:
+    """Fail, naming every registered datasource that has no meta record."""
+    names = registry.select(F.col("name").alias("datasource")).distinct()
+    missing = [r.datasource for r in names.join(metas, "datasource", "left_anti").orderBy("datasource").toLocalIterator()]
+    if missing:
+        raise MissingRecordsError(f"no meta record for: {', '.join(missing)}")

@@ -33,7 +33,7 @@ def parse_last(df: DataFrame, columns: tuple[str, ...]) -> DataFrame:
 
 
 # The columns that hold JSON text.
-JSON_COLUMNS = ("metadata", "node", "source", "parents", "semantic_model", "entry")
+JSON_COLUMNS = ("metadata", "node", "source", "parents", "semantic_model", "entry", "result", "element")
 
 
 class CatalogInputs:
@@ -97,6 +97,14 @@ class CatalogInputs:
     def physical_catalog(self) -> DataFrame:
         return self._registered("physical_catalog")
 
+    @cached_property
+    def run_results(self) -> DataFrame:
+        return self._registered("run_results")
+
+    @cached_property
+    def semantic_manifest(self) -> DataFrame:
+        return self._registered("semantic_manifest")
+
 
 class FrameInputs(CatalogInputs):
     """Catalog inputs given as DataFrames (for example from ``dossier.sources.storage.read_storage``)."""

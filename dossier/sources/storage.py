@@ -28,7 +28,8 @@ MANIFEST_SECTIONS = {
     "manifest_semantic_models": ("semantic_models", "unique_id", "semantic_model"),
 }
 
-_MANIFEST_ENVELOPE = "metadata string, nodes string, sources string, parent_map string, semantic_models string"
+# ``metadata`` is read as a value and written back as JSON, so that text keeps its quotes.
+_MANIFEST_ENVELOPE = "metadata variant, nodes string, sources string, parent_map string, semantic_models string"
 _CATALOG_ENVELOPE = "nodes string, sources string"
 
 
@@ -53,6 +54,13 @@ def _read_documents(spark: SparkSession, base: str, relative: str, envelope: str
     )
 
 
+def _entries(docs: DataFrame, section: str, key: str, value: str) -> DataFrame:
+    """One row per key of a section, its value as JSON text; none for a section that is not an object."""
+    return docs.select("datasource", F.explode(F.from_json(section, "map<string,variant>")).alias(key, value)).withColumn(
+        value, F.to_json(value)
+    )
+
+
 def read_manifest_files(spark: SparkSession, base: str, multi_line: bool = True) -> dict[str, DataFrame]:
     """The five manifest tables from every ``{base}/*/dbt/manifest.json``.
 
@@ -61,18 +69,16 @@ def read_manifest_files(spark: SparkSession, base: str, multi_line: bool = True)
     that hold one JSON document per line.
     """
     docs = _read_documents(spark, base, "dbt/manifest.json", _MANIFEST_ENVELOPE, multi_line)
-    out = {"manifests": docs.select("datasource", "metadata")}
+    out = {"manifests": docs.select("datasource", F.to_json("metadata").alias("metadata"))}
     for table, (section, key, value) in MANIFEST_SECTIONS.items():
-        out[table] = docs.select(
-            "datasource", F.explode(F.from_json(section, "map<string,string>")).alias(key, value)
-        )
+        out[table] = _entries(docs, section, key, value)
     return out
 
 
 def read_catalog_files(spark: SparkSession, base: str, multi_line: bool = True) -> DataFrame:
     """``physical_catalog`` from every ``{base}/*/dbt/catalog.json``: one row per catalog node."""
     docs = _read_documents(spark, base, "dbt/catalog.json", _CATALOG_ENVELOPE, multi_line)
-    return docs.select("datasource", F.explode(F.from_json("nodes", "map<string,string>")).alias("unique_id", "entry"))
+    return _entries(docs, "nodes", "unique_id", "entry")
 
 
 def _files(spark: SparkSession, location: str, recursive: bool = False) -> DataFrame:

@@ -49,6 +49,14 @@ INPUT_SCHEMAS: dict[str, T.StructType] = {
     "physical_catalog": T.StructType(
         [T.StructField("datasource", S), T.StructField("unique_id", S), T.StructField("entry", S)]
     ),
+    # one row per result of a datasource's last run
+    "run_results": T.StructType(
+        [T.StructField("datasource", S), T.StructField("unique_id", S), T.StructField("result", S)]
+    ),
+    # one row per element of the lists in a semantic manifest: semantic models and metrics
+    "semantic_manifest": T.StructType(
+        [T.StructField("datasource", S), T.StructField("section", S), T.StructField("name", S), T.StructField("element", S)]
+    ),
     # the storage listing
     "artifact_files": T.StructType(
         [

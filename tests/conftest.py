@@ -23,6 +23,8 @@ CATALOG_TABLES = (
     "manifest_semantic_models",
     "physical_catalog",
     "artifact_files",
+    "run_results",
+    "semantic_manifest",
 )
 
 

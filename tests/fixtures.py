@@ -22,6 +22,8 @@ _SCHEMAS = {
     "manifest_parents": [("datasource", pa.string()), ("child_id", pa.string()), ("parents", pa.string())],
     "manifest_semantic_models": [("datasource", pa.string()), ("unique_id", pa.string()), ("semantic_model", pa.string())],
     "physical_catalog": [("datasource", pa.string()), ("unique_id", pa.string()), ("entry", pa.string())],
+    "run_results": [("datasource", pa.string()), ("unique_id", pa.string()), ("result", pa.string())],
+    "semantic_manifest": [("datasource", pa.string()), ("section", pa.string()), ("name", pa.string()), ("element", pa.string())],
     "artifact_files": [("path", pa.string()), ("size_bytes", pa.int64()), ("modified_at", _TS)],
 }
 WHEN = dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc)

@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import pytest
 
-from dossier.operators import columns, external_sources, lineage, nodes, semantics
+from dossier.operators import columns, external_sources, joinable, lineage, metrics, semantics
 from dossier.plans import jobs
-from dossier.sources import artifacts, envelopes, registry
+from dossier.sources import artifacts, envelopes, quarantine, registry
+from dossier.streaming import runs
 from tests.conftest import assert_same_rows, data_dir, duck_connection, duck_rows, spark_rows
 
 CASES = [
@@ -14,7 +15,6 @@ CASES = [
     ("audit_artifacts", artifacts.AUDIT_ARTIFACTS_SQL),
     ("read_manifests", envelopes.READ_MANIFESTS_SQL),
     ("read_catalogs", envelopes.READ_CATALOGS_SQL),
-    ("flatten_nodes", nodes.FLATTEN_NODES_SQL),
     ("declared_columns", columns.DECLARED_COLUMNS_SQL),
     ("physical_columns", columns.PHYSICAL_COLUMNS_SQL),
     ("column_type_mismatches", columns.COLUMN_TYPE_MISMATCHES_SQL),
@@ -32,6 +32,10 @@ CASES = [
     ("semantic_dimensions", semantics.SEMANTIC_DIMENSIONS_SQL),
     ("semantic_measures", semantics.SEMANTIC_MEASURES_SQL),
     ("dangling_semantic_tables", semantics.DANGLING_SEMANTIC_TABLES_SQL),
+    ("joinable_table_groups", joinable.JOINABLE_TABLE_GROUPS_SQL),
+    ("metric_lineage", metrics.METRIC_LINEAGE_SQL),
+    ("semantic_manifest_drift", metrics.SEMANTIC_MANIFEST_DRIFT_SQL),
+    ("stream_run_monitor", runs.STREAM_RUN_MONITOR_SQL),
 ]
 
 
@@ -49,3 +53,8 @@ def duck(folder):
 def test_job_matches_sql(spark, folder, duck, name, sql):
     df = getattr(jobs, name)(spark, folder)
     assert_same_rows(spark_rows(df), duck_rows(duck, sql, df.columns), name)
+
+
+def test_quarantined_json_matches_sql(spark, folder, duck):
+    found = jobs.quarantine_artifacts(spark, folder).where("table_name <> 'dataset_configs'")
+    assert_same_rows(spark_rows(found), duck_rows(duck, quarantine.QUARANTINE_JSON_SQL, found.columns), "quarantine_artifacts")

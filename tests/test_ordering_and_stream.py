@@ -8,6 +8,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from dossier.operators.ordering import number_within_groups
+from dossier.plans import jobs
 from dossier.streaming.lineage import start_lineage_edge_stream
 from tests.fixtures import write_tables
 
@@ -51,3 +52,10 @@ def test_stream_restart_neither_loses_nor_repeats_edges(spark, tmp_path):
         ("a", "model.a.x", "model.a.y"),
         ("a", "model.a.z", "model.a.x"),
     ]
+
+
+def test_stream_job_reads_only_its_own_table(spark, tmp_path):
+    base = write_tables(str(tmp_path), {"registry": [("a", None)], "manifest_parents": [("a", "x", '["y"]')]})
+    neighbour = {"manifest_parents": [("a", "old", '["gone"]')]}
+    write_tables(base, neighbour, only_given=True, file_name="manifest_parents.parquet_old")
+    assert [tuple(r) for r in jobs.stream_lineage_edges(spark, base).collect()] == [("a", "x", "y")]

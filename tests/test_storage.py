@@ -7,9 +7,10 @@ import os
 
 import pytest
 
+from dossier.operators.datasets import run_metadata
 from dossier.plans.catalog import CatalogPlan
 from dossier.sources.inputs import FrameInputs
-from dossier.sources.storage import read_storage, stage_tables
+from dossier.sources.storage import read_manifest_files, read_storage, stage_tables
 from tests.fixtures import GEO_MANIFEST, GEO_TOML, SHOP_MANIFEST, SHOP_TOML, golden_tables, write_tables
 
 REGISTRY_YAML = """datasources:
@@ -104,3 +105,14 @@ def test_truncated_manifest_fails(spark, tmp_path):
 
     with pytest.raises(Exception):
         read_manifest_files(spark, str(tmp_path))["manifest_nodes"].collect()
+
+
+def test_text_values_keep_their_quotes(spark, tmp_path):
+    """A section or entry that is plain text stays JSON, so parsing it later does not fail."""
+    manifest = {"metadata": 'a "b"', "nodes": {"model.a.x": "text", "model.a.y": None}, "sources": [], "parent_map": {"x": ["y"]}}
+    _write(str(tmp_path / "a" / "dbt" / "manifest.json"), json.dumps(manifest, indent=1))
+    tables = read_manifest_files(spark, str(tmp_path))
+    assert [json.loads(r.metadata) for r in tables["manifests"].collect()] == ['a "b"']
+    assert {r.unique_id: r.node for r in tables["manifest_nodes"].collect()} == {"model.a.x": '"text"', "model.a.y": "null"}
+    assert tables["manifest_sources"].count() == 0 and tables["manifest_parents"].first().parents == '["y"]'
+    assert run_metadata(tables["manifests"]).first().dbt_version is None
