@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from dossier.llm import exact_copies as copies
 from dossier.llm import (
     chat,
+    curve_packing,
     fingerprints,
     language_id,
     mixing,
@@ -52,6 +53,11 @@ def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
     return packing.pack(_table(spark, tables_dir, "documents"), tokenizer_file())
 
 
+def curve_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where each document's tokens lie in training sequences of 1,024 that hold documents like each other."""
+    return curve_packing.pack_along_curve(_table(spark, tables_dir, "documents"), tokenizer_file("byte_bpe_50k.json"))
+
+
 def ngram_components(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Documents linked by sharing nine tenths of their three-word shingles."""
     return ngram_join.near_copies(_table(spark, tables_dir, "documents"), words=3, percent=90)
