@@ -29,19 +29,20 @@ HASHED = 1024  # length of a document's vector of hashed token counts
 DIMENSIONS = 4
 BITS = 10  # cells along each dimension: 2 ** BITS
 RANGE_TOKENS = 4_000_000  # about so many tokens lie in one range of the curve
-# A space between white space: only there could a piece of text begin within a token.
-_SPACE_RUN = re.compile(r"\s \s")
+# Only in such runs of white space, or before a special token, could a token reach beyond a space or line break.
+_LONG_RUN = re.compile(r"\s\s(?:\s|\Z)|<\||\0")
 
 
-class SpacedIds(dict):
-    """Token ids of text pieces that begin with a space, as packed integers.
+class ChunkIds(dict):
+    """Token ids of chunks of text that begin with a space or line break, as packed integers.
 
-    A byte-level tokenizer never joins characters across the place before a
-    space that follows something else, so a text's ids are those of its pieces
-    in turn.  The table starts anew when it is full, which costs time only.
+    A byte-level tokenizer joins no characters across the place before a space
+    or line break unless white space surrounds it, nor between letters and a
+    full stop or comma, so a text's ids are those of its chunks in turn.  The
+    table starts anew when it is full, which costs time only.
     """
 
-    def __init__(self, path: str, most: int = 500_000):
+    def __init__(self, path: str, most: int = 1_000_000):
         from tokenizers import Tokenizer
 
         self.tokenizer, self.most = Tokenizer.from_file(path), most
@@ -50,23 +51,29 @@ class SpacedIds(dict):
     def encode(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, self.kind).tobytes()
 
-    def __missing__(self, piece: str) -> bytes:
+    def __missing__(self, chunk: str) -> bytes:
+        if chunk[0] == "\n" and len(chunk) > 1:
+            ids = self["\n"] + self[chunk[1:]]
+        elif chunk[-1] in ".," and chunk[:-1].lstrip(" ").isalpha():
+            ids = self[chunk[:-1]] + self[chunk[-1]]
+        else:
+            ids = self.encode(chunk)
         if len(self) >= self.most:
             self.clear()
-        ids = self[piece] = self.encode(" " + piece)
+        self[chunk] = ids
         return ids
 
     def of(self, text: str) -> bytes:
-        if _SPACE_RUN.search(text):
+        if not text or _LONG_RUN.search(text):
             return self.encode(text)
-        first, *rest = text.split(" ")
-        return self.encode(first) + b"".join(map(self.__getitem__, rest))
+        chunks = text.replace(" ", "\0 ").replace("\n", "\0\n").split("\0")
+        return b"".join(map(self.__getitem__, chunks if chunks[0] else chunks[1:]))
 
 
 @functools.cache
-def _spaced_ids(path: str) -> SpacedIds:
+def _chunk_ids(path: str) -> ChunkIds:
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-    return SpacedIds(path)
+    return ChunkIds(path)
 
 
 def _projection() -> np.ndarray:
@@ -102,7 +109,7 @@ def place_documents(docs: DataFrame, tokenizer_path: str, id_col: str, text_col:
     axes = [f"axis{i}" for i in range(DIMENSIONS)]
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table, projection = _spaced_ids(tokenizer_path), _projection()
+        table, projection = _chunk_ids(tokenizer_path), _projection()
         hashed = (np.arange(1 << 16 if table.kind.itemsize == 2 else table.tokenizer.get_vocab_size()) * 2654435761 >> 12) % HASHED
         end = np.array([end_id], table.kind).tobytes()
         for batch in batches:
@@ -190,7 +197,7 @@ def pack_along_curve(
     names = [id_col, "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"]
 
     def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        width = _spaced_ids(tokenizer_path).kind
+        width = _chunk_ids(tokenizer_path).kind
         current, at = None, 0
         for batch in batches:
             owners, rows = [], []
