@@ -9,6 +9,7 @@ split at run time.
 from __future__ import annotations
 
 import tempfile
+import threading
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -108,6 +109,32 @@ def fresh_work_dir(spark: SparkSession, purpose: str) -> str:
     return claim_folder(f"{root.rstrip('/')}/{purpose}-{uuid.uuid4().hex}")
 
 
+# Spark's switch for removing a query's shuffle files when it ends, and how many writes rely on it now.
+_REMOVE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_writes = 0
+_writes_lock = threading.Lock()
+
+
+@contextmanager
+def _shuffles_removed(spark: SparkSession) -> Iterator[None]:
+    """Remove the shuffle files of queries that end within the block; what they wrote is stored by then.
+
+    Otherwise they stay until the driver happens to collect garbage, and a job
+    of many steps fills the executors' disks.
+    """
+    global _writes
+    with _writes_lock:
+        _writes += 1
+        spark.conf.set(_REMOVE_SHUFFLES, "true")
+    try:
+        yield
+    finally:
+        with _writes_lock:
+            _writes -= 1
+            if not _writes:
+                spark.conf.unset(_REMOVE_SHUFFLES)
+
+
 def materialize(df: DataFrame, purpose: str) -> DataFrame:
     """Write ``df`` once as Parquet under the shared checkpoint root and return it read back.
 
@@ -119,7 +146,8 @@ def materialize(df: DataFrame, purpose: str) -> DataFrame:
     path = fresh_work_dir(spark, purpose)
     if (working := _working.get()) is not None:
         working.append(path)
-    df.write.mode("errorifexists").parquet(path)
+    with _shuffles_removed(spark):
+        df.write.mode("errorifexists").parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
 
