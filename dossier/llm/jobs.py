@@ -65,8 +65,11 @@ def ngram_components(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _toxicity_model(spark: SparkSession, tables_dir: str) -> toxicity.Model:
     """Learned from the labelled documents that are not held out."""
-    labels = _table(spark, tables_dir, "labels").filter(~text.held_out(F.col("doc_id"))).select("doc_id", "toxic")
-    return toxicity.train(_table(spark, tables_dir, "documents").select("doc_id", "text").join(labels, "doc_id"))
+    labels = _table(spark, tables_dir, "labels").filter(~text.held_out(F.col("doc_id")))
+    chosen = materialize(toxicity.sample_labels(labels), "chosen-labels")
+    # The sample is bounded, so it goes to the texts and they stay where they are.
+    texts = _table(spark, tables_dir, "documents").select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
+    return toxicity.train(materialize(texts, "labelled-texts"))
 
 
 def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -28,13 +28,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 
 from dossier.llm.components import components
-from dossier.session import materialize
+from dossier.session import materialize, materialize_beyond, working_tables
 
 SKETCH_BITS = 2048  # for up to a thousand shingles; twice as many each time that their number doubles
 BAND = 1.4  # a size band ends at this many times its start
 BAND_AT = 57  # lowest bit of the band in a key
 SMALL_GROUP = 24  # documents under one key whose pairs are listed
 CELL = 2000  # documents in one share of a larger group
+KEYS_PER_CORE = 4_000_000  # join keys handled at once, for each core of the cluster
 SEND_IDS = 1_000_000  # up to so many rows of ids or keys go to every executor instead of shuffling what they select
 
 
@@ -63,7 +64,10 @@ def shingles(text: str | None, words: int = 3) -> np.ndarray:
         return np.zeros(0, np.uint64)
     lengths = np.diff(np.append(starts, len(raw)))
     place = np.arange(starts[0], len(raw)) - np.repeat(starts, lengths)
-    values = _BYTES[raw[starts[0] :]] * _PLACES[place & 4095]
+    factors = _PLACES[place & 4095]
+    far = place > 4095  # each further stretch of a very long word has factors of its own
+    factors[far] = _mix(factors[far] + (place[far] >> 12).astype(np.uint64)) | np.uint64(1)
+    values = _BYTES[raw[starts[0] :]] * factors
     values[~inside[starts[0] :]] = 0
     word = _mix(np.add.reduceat(values, starts - starts[0]))
     run = min(words, len(word))
@@ -168,6 +172,23 @@ def _rarest(keyed: DataFrame, percent: int) -> DataFrame:
     return found.select("id", F.explode(rest).alias("kept")).select("id", "kept.key")
 
 
+def _sketch_groups(keyed: DataFrame, total: int, percent: int) -> DataFrame:
+    """(id, key) of keys that several documents share, from the stored rows (id, keys).
+
+    Documents of one size band meet only under keys of that band, so bands are
+    handled one after another, as many at once as the cluster's cores can hold.
+    """
+    cores = keyed.sparkSession.sparkContext.defaultParallelism
+    turns = min(len(_edges(percent)), max(1, -(-total // (KEYS_PER_CORE * cores))))
+    found = []
+    for turn in range(turns):
+        keys = F.filter("keys", lambda k: F.shiftrightunsigned(k, BAND_AT) % turns == turn) if turns > 1 else F.col("keys")
+        rows = keyed.select("id", F.explode(keys).alias("key"))
+        shared = materialize(rows.groupBy("key").count().filter("count > 1"), "shared-keys")
+        found.append(materialize(_rarest(rows.join(_sent(shared), "key"), percent), "sketch-groups"))
+    return functools.reduce(DataFrame.unionByName, found)
+
+
 def _with_both(pairs: DataFrame, side: DataFrame) -> DataFrame:
     """Add the columns of ``side`` (id, ...) for a and for b, with that letter in front."""
     for end in ("a", "b"):
@@ -272,15 +293,20 @@ def near_copies(
     links with nothing.  Rows with the same id are one document; rows with a
     null id lend their links to nobody and get the component of equal sets, if any.
     """
+    with working_tables(docs.sparkSession):
+        return materialize_beyond(_near_copies(docs, id_col, text_col, words, percent), "near-copies")
+
+
+def _near_copies(docs: DataFrame, id_col: str, text_col: str, words: int, percent: int) -> DataFrame:
     profiles = materialize(_profiles(docs, id_col, text_col, words, percent), "profiles")
     same = ["n", "one", "two"]
     classes = materialize(profiles.filter("n > 0").groupBy(same).agg(F.min("id").alias("first")), "equal-sets")
     others = materialize(
         profiles.select("id", *same).join(classes, same).filter("id <> first").select("id", *same).distinct(), "repeated-sets"
     )
-    keyed = profiles.filter("id is not null").join(_sent(others), ["id", *same], "left_anti").select("id", F.explode("keys").alias("key"))
-    shared = materialize(keyed.groupBy("key").count().filter("count > 1"), "shared-keys")
-    members = materialize(_rarest(keyed.join(_sent(shared), "key"), percent), "sketch-groups")
+    keyed = profiles.filter("id is not null").join(_sent(others), ["id", *same], "left_anti").select("id", "keys")
+    total = profiles.agg(F.sum(F.size("keys"))).first()[0] or 0
+    members = _sketch_groups(keyed, total, percent)
     sketches = profiles.select("id", "n", "sketch")
 
     hubs = members.groupBy("key").agg(F.min("id").alias("hub"))

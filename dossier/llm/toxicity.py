@@ -24,7 +24,7 @@ from functools import cache, lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dossier.session import materialize
@@ -158,7 +158,7 @@ def _fit_words(words: list[str], toxic: np.ndarray, trust: np.ndarray, landmarks
     return Model(marks, (root @ found[:-1]).astype(np.float32), float(found[-1]), np.zeros(TOP + 1))
 
 
-def _top(texts: list[str | None], known: dict[str, float], model: Model, most: int = 1_000_000) -> np.ndarray:
+def _top(texts: list[str | None], known: dict[str, float], model: Model, most: int = 400_000) -> np.ndarray:
     """Scores of each text's most toxic words, highest first."""
     found = [words_of(t) for t in texts]
     if len(known) > most:
@@ -198,6 +198,26 @@ def _scored(docs: DataFrame, model: Model, text_col: str, column: str = "score",
     return docs.mapInArrow(score, schema)
 
 
+def _share_taken(label: Column, counts: dict[int, int], most: int) -> Column:
+    return F.when(label == 1, min(1.0, most / max(1, counts.get(1, 0)))).otherwise(min(1.0, most / max(1, counts.get(0, 0))))
+
+
+def _id_place(doc_id: Column) -> Column:
+    """A place from 0 to 1 for an id, by its hash."""
+    return F.pmod(F.xxhash64(doc_id), F.lit(1 << 20)) / float(1 << 20)
+
+
+def sample_labels(labels: DataFrame, label_col: str = "toxic", id_col: str = "doc_id", most: int = 8000) -> DataFrame:
+    """The labels of at most about ``most`` documents of each label, chosen by a hash of their id.
+
+    ``train`` would choose the same documents; choosing them before their texts are
+    read leaves a table small enough to send to every executor.
+    """
+    labels = labels.filter(F.col(label_col).isin(0, 1)).select(id_col, F.col(label_col).cast("int").alias(label_col))
+    counts = {r[label_col]: r["count"] for r in labels.groupBy(label_col).count().collect()}
+    return labels.filter(_id_place(F.col(id_col)) < _share_taken(F.col(label_col), counts, most))
+
+
 def train(
     labelled: DataFrame, text_col: str = "text", label_col: str = "toxic", id_col: str = "doc_id",
     most: int = 8000, words: int = 4000, landmarks: int = 256, rounds: int = 3,
@@ -214,9 +234,7 @@ def train(
     counts = {r["label"]: r["count"] for r in rows.groupBy("label").count().collect()}
     if len(counts) < 2:
         return Model(None, np.zeros(0), 0.0, np.array([0.0] * TOP + [30.0 if 1 in counts else -30.0]))
-    place = F.pmod(F.xxhash64("id"), F.lit(1 << 20)) / float(1 << 20)
-    share = F.when(F.col("label") == 1, min(1.0, most / counts[1])).otherwise(min(1.0, most / counts[0]))
-    rows = materialize(rows.filter(place < share), "toxicity-sample")
+    rows = materialize(rows.filter(_id_place(F.col("id")) < _share_taken(F.col("label"), counts, most)), "toxicity-sample")
 
     # Copies of a text would make its rare words look toxic, so every sentence counts once.
     sentences = rows.select("label", F.explode(F.split("text", r"[.!?\n]+")).alias("text")).groupBy("text").agg(F.max("label").alias("label"))
@@ -225,7 +243,7 @@ def train(
         for batch in batches:
             seen: tuple[Counter, Counter] = (Counter(), Counter())
             for text, label in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                seen[label].update(words_of(text))
+                seen[label].update(part for word in words_of(text) for part in _windows(word))
             found = list(seen[0].keys() | seen[1].keys())
             yield pa.RecordBatch.from_arrays(
                 [pa.array(found, pa.string()), *(pa.array([seen[k][w] for w in found], pa.int64()) for k in (0, 1))], ["word", "clean", "toxic"]
