@@ -10,7 +10,6 @@ split into sequences whose lengths are powers of two.
 
 from __future__ import annotations
 
-import functools
 import os
 import re
 import zlib
@@ -23,6 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from dossier.llm.worker_tables import worker_table
 from dossier.session import materialize
 
 HASHED = 1024  # length of a document's vector of hashed token counts
@@ -70,10 +70,9 @@ class ChunkIds(dict):
         return b"".join(map(self.__getitem__, chunks if chunks[0] else chunks[1:]))
 
 
-@functools.cache
 def _chunk_ids(path: str) -> ChunkIds:
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-    return ChunkIds(path)
+    return worker_table(("bytes", path), lambda: ChunkIds(path))
 
 
 def _projection() -> np.ndarray:

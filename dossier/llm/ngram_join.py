@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 
 from dossier.llm.components import components
+from dossier.llm.worker_tables import drop_tables
 from dossier.session import materialize, materialize_beyond, working_tables
 
 SKETCH_BITS = 2048  # for up to a thousand shingles; twice as many each time that their number doubles
@@ -134,7 +135,8 @@ def sketch_keys(found: np.ndarray, percent: int) -> np.ndarray:
 
 def _profiles(docs: DataFrame, id_col: str, text_col: str, words: int, percent: int) -> DataFrame:
     def profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        drop_tables()
+        for batch in (whole.slice(k, 1000) for whole in batches for k in range(0, whole.num_rows, 1000)):
             rows = []
             for text in batch.column(1):
                 found = shingles(text.as_py(), words)

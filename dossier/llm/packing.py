@@ -13,7 +13,6 @@ that length.
 
 from __future__ import annotations
 
-import functools
 import os
 import zlib
 from bisect import bisect_right
@@ -25,6 +24,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from dossier.llm.worker_tables import worker_table
 from dossier.session import materialize
 
 Plan = list[tuple[tuple[int, ...], int]]  # (lengths in one sequence, how many such sequences)
@@ -49,7 +49,7 @@ class ChunkIds(dict):
         head = chunk[:-1]
         if chunk.isascii() and chunk != (lower := chunk.lower()) and "<|" not in chunk:
             ids = self[lower]
-        elif chunk[-1:] in (".", ",") and head.isalpha():
+        elif chunk[-1:] in (".", ",") and head.isascii() and head.isalpha():
             ids = self[head] + self[chunk[-1]]
         else:
             found = self.tokenizer.encode(chunk, add_special_tokens=False).ids
@@ -63,10 +63,9 @@ class ChunkIds(dict):
         return b"".join(map(self.__getitem__, text.replace("\n", " ").split(" ")))
 
 
-@functools.cache
 def _chunk_ids(path: str) -> ChunkIds:
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-    return ChunkIds(path)
+    return worker_table(("words", path), lambda: ChunkIds(path))
 
 
 def tokenize_pieces(

@@ -20,13 +20,14 @@ import uuid
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
-from functools import cache, lru_cache
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from dossier.llm.worker_tables import worker_table
 from dossier.session import materialize
 
 SLOTS = 1 << 18  # that triples are hashed to
@@ -175,19 +176,13 @@ def _top(texts: list[str | None], known: dict[str, float], model: Model, most: i
     return top
 
 
-@lru_cache(1)
-def _known(key: str) -> dict[str, float]:
-    """Word scores that a worker keeps from one task to the next; ``key`` names the model's use."""
-    return {}
-
-
 def _scored(docs: DataFrame, model: Model, text_col: str, column: str = "score", raw: bool = False, keep_text: bool = False) -> DataFrame:
     """Add ``column``: the probability, or the top word scores if ``raw``."""
     names, key = docs.columns, uuid.uuid4().hex
     kept = [n for n in names if keep_text or n != text_col]
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = _known(key)
+        known: dict[str, float] = worker_table(key, dict)  # scores of the words seen so far
         for batch in batches:
             for part in (batch.slice(k, 500) for k in range(0, batch.num_rows, 500)):
                 top = _top(part.column(names.index(text_col)).to_pylist(), known, model)
