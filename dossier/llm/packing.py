@@ -172,8 +172,9 @@ def _fillings(counts: dict[int, int], lengths: list[int], space: int, most: int,
 def plan_sequences(counts: dict[int, int], capacity: int, branches: int = 3, nodes: int = 20_000, steps: int = 400) -> Plan:
     """Fill as few sequences as possible with ``counts[length]`` pieces of each length.
 
-    ``nodes`` bounds the search: once spent, the best plan so far stands, which
-    is never worse than best-fit decreasing.  Every plan holds every piece.
+    ``nodes`` bounds the search, ``branches`` the fillings tried for each longest
+    piece and ``steps`` the work of listing them: the best plan found within these bounds
+    stands, which is never worse than best-fit decreasing.  Every plan holds every piece.
     """
     counts = {k: v for k, v in counts.items() if v}
     total = sum(k * v for k, v in counts.items())
@@ -193,29 +194,37 @@ def plan_sequences(counts: dict[int, int], capacity: int, branches: int = 3, nod
             out.append((items, min(counts[k] // items.count(k) for k in set(items))))
         return out[::-1]  # the last is taken first
 
-    stack = [(counts, 0, 0, None, children(counts))]  # pieces left, sequences, waste, plan so far, ways on
+    # One table of the pieces left serves the whole search: a step takes from it and puts back when given up.
+    left, steps_taken = dict(counts), []
+
+    def take(items: tuple[int, ...], copies: int) -> None:
+        for k in items:
+            left[k] = left.get(k, 0) - copies
+            if not left[k]:
+                del left[k]
+
+    stack = [(0, 0, children(left))]  # sequences, waste, ways on
     while stack and nodes and size > least:
-        left, used, waste, plan, ways = stack[-1]
+        used, waste, ways = stack[-1]
         if not ways:
             stack.pop()
+            if steps_taken:
+                items, copies = steps_taken.pop()
+                take(items, -copies)
             continue
         nodes -= 1
         items, copies = ways.pop()
         lost = waste + copies * (capacity - sum(items))
         if lost > (size - 1) * capacity - total:
             continue  # could not save a sequence any more
-        after = dict(left)
-        for k in items:
-            after[k] -= copies
-        after = {k: v for k, v in after.items() if v}
-        step = (items, copies, plan)
-        if after:
-            stack.append((after, used + copies, lost, step, children(after)))
+        take(items, copies)
+        steps_taken.append((items, copies))
+        if left:
+            stack.append((used + copies, lost, children(left)))
         else:
-            size, best = used + copies, []
-            while step:
-                best.append(step[:2])
-                step = step[2]
+            size, best = used + copies, list(steps_taken)
+            steps_taken.pop()
+            take(items, -copies)
     return best
 
 

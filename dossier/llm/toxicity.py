@@ -112,8 +112,12 @@ def _svm(x: np.ndarray, y: np.ndarray, cost: np.ndarray, rounds: int = 40) -> np
     weights, now = np.zeros(x.shape[1]), loss(np.zeros(x.shape[1]))
     for _ in range(rounds):
         active = y * (x @ weights) < 1
-        own = x[active] * cost[active, None]
-        step = np.linalg.solve(own.T @ x[active] + np.eye(x.shape[1]), own.T @ y[active]) - weights
+        curve, slope = np.eye(x.shape[1]), np.zeros(x.shape[1])
+        for rows in np.array_split(np.flatnonzero(active), 1 + active.sum() // 2000):  # copies of a part only
+            own = x[rows] * cost[rows, None]
+            curve += own.T @ x[rows]
+            slope += own.T @ y[rows]
+        step = np.linalg.solve(curve, slope) - weights
         while (after := loss(weights + step)) > now and np.abs(step).max() > 1e-6:
             step = step / 2
         weights = weights + step
