@@ -165,7 +165,7 @@ def mart_search_entries(spark: SparkSession, base: str) -> DataFrame:
     return _stored_mart(spark, base, "mart_search_entries")
 
 
-def catalog_root(spark: SparkSession) -> str:
+def _catalog_root(spark: SparkSession) -> str:
     """Where the catalog is published: the setting ``dossier.catalogRoot``, or else ``catalog`` in the checkpoint folder."""
     return spark.conf.get("dossier.catalogRoot", None) or f"{stable_root(spark).rstrip('/')}/catalog"
 
@@ -176,7 +176,7 @@ def build_catalog(spark: SparkSession, base: str) -> DataFrame:
     Later applications with the same checkpoint folder find and replace the same
     catalog.  Afterwards SQL knows each mart by its name.
     """
-    root = catalog_root(spark)
+    root = _catalog_root(spark)
     counts = build.build_catalog(_plan(spark, base), root)
     publish_views(spark, root)
     return counts
@@ -184,7 +184,7 @@ def build_catalog(spark: SparkSession, base: str) -> DataFrame:
 
 def catalog_dictionary(spark: SparkSession, base: str) -> DataFrame:
     """Build the catalog, name its marts in SQL, and list their columns with type, description and fill."""
-    root = catalog_root(spark)
+    root = _catalog_root(spark)
     build.build_catalog(_plan(spark, base), root)
     return materialize(describe_columns(spark, publish_views(spark, root)), "dictionary")
 
