@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import secrets
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -159,7 +160,7 @@ def surrogate_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Documents with look-alikes in place of personal data.
 
     The key comes from the session setting ``dossier.surrogateKey``; whoever has it can link a
-    value to its surrogate.
+    value to its surrogate.  Without it each run makes a key of its own and forgets it.
     """
-    key = spark.conf.get("dossier.surrogateKey", "dossier")
+    key = spark.conf.get("dossier.surrogateKey", None) or secrets.token_hex(32)
     return surrogates.replace_personal_data(_table(spark, tables_dir, "documents"), key)
