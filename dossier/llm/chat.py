@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from dossier.session import materialize
 
-PART_TURNS = 256  # turn numbers rendered in one row; few conversations have more
+PART_TURNS = 256  # turns rendered in one row; few conversations have more
+SPAN = 256  # turn numbers whose hashes are combined in one step
 
 
 def render_turn(role: Column, text: Column) -> Column:
@@ -26,8 +27,8 @@ def render_turn(role: Column, text: Column) -> Column:
 def format_conversations(turns: DataFrame) -> DataFrame:
     """Render ``turns`` (conv_id, turn, role, text): conv_id, part, turns, text.
 
-    A conversation has a row for each ``PART_TURNS`` turn numbers, to be read
-    in the order of ``part``; nearly all have one.  Repeated rows count once.
+    A conversation has a row for each ``PART_TURNS`` turns, to be read in the
+    order of ``part``; nearly all have one.  Repeated rows count once.
     Rows that share a turn number are ordered by role and text.  A null turn
     comes before all others, a null role is "unknown", a null text is empty.
     Rows without conversation id are left out.
@@ -37,7 +38,7 @@ def format_conversations(turns: DataFrame) -> DataFrame:
         F.coalesce(F.col("turn").cast("long"), F.lit(-1)).alias("turn"),
         F.coalesce("role", F.lit("unknown")).alias("role"),
         F.coalesce("text", F.lit("")).alias("text"),
-    ).withColumn("part", F.floor(F.greatest(F.col("turn"), F.lit(0)) / PART_TURNS))
+    ).withColumn("part", F.floor(F.greatest(F.col("turn"), F.lit(0)) / SPAN))
     hashes = turns.select(
         "conv_id", "part", "turn", F.xxhash64("turn", "role", "text").alias("one"), F.xxhash64("text", "role", "turn").alias("two")
     ).distinct()
@@ -56,9 +57,9 @@ def format_conversations(turns: DataFrame) -> DataFrame:
     )
     turns_so_far = Window.partitionBy("conv_id", "part").orderBy("turn").rowsBetween(Window.unboundedPreceding, 0)
     prefixes = by_turn.select(
-        "conv_id", "part", *[f.over(turns_so_far).alias(c) for c, f in combined.items()]
+        "conv_id", "part", "turn", *[f.over(turns_so_far).alias(c) for c, f in combined.items()]
     ).join(before, ["conv_id", "part"]).select(
-        "conv_id",
+        "conv_id", "turn",
         F.col("one").bitwiseXOR(F.col("one_before")).alias("one"),
         F.col("two").bitwiseXOR(F.col("two_before")).alias("two"),
         (F.col("n") + F.col("n_before")).alias("n"),
@@ -67,8 +68,11 @@ def format_conversations(turns: DataFrame) -> DataFrame:
     maximal = whole.groupBy("one", "two", "n").agg(F.min("conv_id").alias("conv_id")).join(
         longer.select("one", "two", "n").distinct(), ["one", "two", "n"], "left_anti"
     )
-    kept = by_part.select("conv_id", "part").join(maximal.select("conv_id"), "conv_id", "left_semi")
-    parts = turns.join(kept, ["conv_id", "part"], "left_semi").groupBy("conv_id", "part").agg(
+    # Turns that share a number stay together.
+    kept = prefixes.select("conv_id", "turn", F.floor((F.col("n") - 1) / PART_TURNS).alias("part")).join(
+        maximal.select("conv_id"), "conv_id", "left_semi"
+    )
+    parts = turns.drop("part").join(kept, ["conv_id", "turn"]).groupBy("conv_id", "part").agg(
         F.array_sort(F.collect_set(F.struct("turn", "role", "text"))).alias("rows")
     )
     text = F.array_join(F.transform("rows", lambda r: render_turn(r["role"], r["text"])), "")

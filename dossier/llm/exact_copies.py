@@ -95,6 +95,8 @@ def exact_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     """
     named = materialize(name_texts(docs, id_col, text_col), "text-names")
     groups = named.groupBy("blocks", "name").agg(F.max("id").alias("keep_id"), F.count(F.lit(1)).alias("group_size"))
+    # Between stored tables, a join can split the rows of a large group over tasks.
+    groups = materialize(groups, "text-groups")
     return named.join(groups, ["blocks", "name"]).select(
         F.col("id").alias(id_col), "keep_id", "group_size",
         F.col("id").eqNullSafe(F.col("keep_id")).alias("kept"), "text_sha256",

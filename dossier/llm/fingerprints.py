@@ -69,7 +69,7 @@ def signatures(text: Column, anchors: list[str] = ANCHORS) -> Column:
     return F.array_sort(F.array_distinct(_let(words, both)))
 
 
-def likeness(one: Column, two: Column, least: float = 0.02) -> Column:
+def likeness(one: Column, two: Column, least: float = 0.0) -> Column:
     """Jaccard likeness of two signature sets.
 
     It is at most the ratio of the set sizes; where that is below ``least``
@@ -88,18 +88,34 @@ def as_text(found: Column) -> Column:
     return F.array_join(F.transform(found, lambda x: F.lpad(F.hex(x.cast("long").bitwiseAND(F.lit(0xFFFFFFFF))), 8, "0")), "")
 
 
+# Shares of the rows at which ranges of ids are cut: even steps, and ever smaller ones towards both ends,
+# so that a few ids far away from all others share a range with few.
+CUTS = sorted({k / 32 for k in range(33)} | {0.5**k for k in range(6, 16)} | {1 - 0.5**k for k in range(6, 16)})
+
+
+def _ranges(docs: DataFrame, id_col: str, rows: int) -> Column:
+    """The number of the range that a row's id lies in, for ranges of about ``rows`` rows."""
+    found = docs.agg(F.percentile_approx(id_col, CUTS, 100_000), F.count(id_col)).first()
+    ends, count = found[0] or [0] * len(CUTS), found[1]
+    parts: dict[int, Column] = {}
+    for k, (low, high) in enumerate(zip(ends, ends[1:])):
+        width = max(1, int((high - low) * rows / max(1, count * (CUTS[k + 1] - CUTS[k]))))
+        parts[low] = F.struct(F.lit(low).cast("long").alias("low"), F.lit(width).cast("long").alias("width"), F.lit(k).cast("long").alias("k"))
+    own = F.element_at(F.filter(F.array(*parts.values()), lambda part: (part["low"] <= F.col(id_col)) | (part["low"] == ends[0])), -1)
+    return _let(own, lambda part: part["k"] * (1 << 40) + F.floor((F.col(id_col) - part["low"]) / part["width"]))
+
+
 def with_next(docs: DataFrame, id_col: str, columns: list[str], rows: int = 2000) -> DataFrame:
     """Add ``next``, a struct of ``columns`` of the row with the next larger id; the first one's for the last.
 
-    Ids are cut into ranges of about ``rows`` rows if they are spread evenly.
-    The first row of each range is sent to the range before it as well, so no
-    range needs another one.
+    Ids are cut into ranges of about ``rows`` rows by their distribution.  The
+    first row of each range is sent to the range before it as well, so no range
+    needs another one.  Of rows with the same id each but the last is followed by
+    another of them.  A row without id has no next one.
     """
-    ends = docs.agg(F.min(id_col), F.max(id_col), F.count(F.lit(1))).first()
-    if not ends[2]:
-        ends = (0, 0, 1)
-    width = max(1, (ends[1] - ends[0] + 1) * rows // ends[2])
-    block = F.floor((F.col(id_col) - ends[0]) / width)
+    unplaced = docs.filter(F.col(id_col).isNull())
+    docs = docs.filter(F.col(id_col).isNotNull())
+    block = _ranges(docs, id_col, rows)
     # One row per range, not per document.
     firsts = docs.groupBy(block.alias("block")).agg(F.min(id_col).alias("first"))
     order = Window.orderBy("block")
@@ -111,24 +127,26 @@ def with_next(docs: DataFrame, id_col: str, columns: list[str], rows: int = 2000
         )).alias("at"),
     )
     following = F.lead(F.struct(*columns)).over(Window.partitionBy("at.block").orderBy("at.guest", id_col))
-    return placed.withColumn("next", following).filter(~F.col("at.guest")).drop("at")
+    placed = placed.withColumn("next", following).filter(~F.col("at.guest")).drop("at")
+    return placed.unionByName(unplaced, allowMissingColumns=True)
 
 
 def compare_with_edits(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Fingerprint each text and an edited one whose second half comes from the next document.
 
-    Null counts as empty.  Returns id_col, n_chars, edited_sha256, fingerprint,
+    A null text counts as empty.  A row without id has no next one, so its edited
+    text is its first half, and near_next is null.  Returns id_col, n_chars, edited_sha256, fingerprint,
     edited_fingerprint, near_edited, near_next.
     """
     text = F.coalesce(F.col(text_col).cast("string"), F.lit(""))
     own = docs.select(F.col(id_col), text.alias("text")).withColumn("signs", signatures(F.col("text")))
     both = with_next(own, id_col, ["text", "signs"]).withColumn("n_chars", F.char_length("text").cast("long"))
     half = F.floor(F.col("n_chars") / 2).cast("int")
-    edited = F.concat(F.substring("text", F.lit(1), F.col("n_chars").cast("int") - half), F.substring("next.text", F.lit(1), half))
+    edited = F.concat(F.substring("text", F.lit(1), F.col("n_chars").cast("int") - half), F.coalesce(F.substring("next.text", F.lit(1), half), F.lit("")))
     both = both.withColumn("edited", edited).withColumn("edited_signs", signatures(F.col("edited")))
     return both.select(
         id_col, "n_chars", F.sha2("edited", 256).alias("edited_sha256"),
         as_text(F.col("signs")).alias("fingerprint"), as_text(F.col("edited_signs")).alias("edited_fingerprint"),
         likeness(F.col("signs"), F.col("edited_signs")).alias("near_edited"),
-        likeness(F.col("signs"), F.col("next.signs")).alias("near_next"),
+        F.when(F.col("next").isNotNull(), likeness(F.col("signs"), F.col("next.signs"))).alias("near_next"),
     )

@@ -65,13 +65,15 @@ class Model:
 
 def train(
     labelled: DataFrame, text_col: str = "text", lang_col: str = "lang", id_col: str = "doc_id",
-    most: int = 3000, grams: int = 30_000, size: int = 1 << 21,
+    most: int = 3000, size: int = 1 << 21,
 ) -> Model:
     """Fill the filter from about ``most`` documents of each language, chosen by a hash of their id.
 
     An n-gram is typical of a language if a hundredth of its documents have it
-    and no other language has it ten times as often; ``grams`` bounds how many
-    are kept for each.
+    and no other language has it ten times as often.  So a language has at most a
+    hundred times as many as a document has on average.  The filter has ``size``
+    slots, or more where a language would fill over a tenth of them.  Rows
+    without language are left out; rows with repeated or null ids count like others.
     """
     rows = labelled.filter(F.col(lang_col).isNotNull()).select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.col(lang_col).alias("lang"))
     counts = rows.groupBy("lang").count().collect()
@@ -96,8 +98,10 @@ def train(
         (F.sum("n") / F.first(size_of[F.col("lang")])).alias("share")
     ).filter("share >= 0.01")
     top = F.max("share").over(Window.partitionBy("gram"))
-    rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("share"), "gram"))
-    table = materialize(table.withColumn("top", top).filter("share * 10 >= top").withColumn("rank", rank).filter(F.col("rank") <= grams), "language-grams")
+    table = materialize(table.withColumn("top", top).filter("share * 10 >= top").select("lang", "gram"), "language-grams")
+    fullest = table.groupBy("lang").count().agg(F.max("count")).first()[0] or 0
+    while size < 10 * HASHES * fullest:
+        size *= 2
     masks, chance = np.zeros((size, (len(languages) + 63) // 64), np.uint64), []
     for word in range(masks.shape[1]):
         part = languages[64 * word : 64 * word + 64]
