@@ -69,9 +69,10 @@ KINDS = {
     r"|(?<![\p{L}\p{N}.,/\-])0[1-9][0-9]{1,3}[ /\-][0-9]{6,8}(?![\p{L}\p{N}\-])",
     "card": r"(?<!\p{N})(?:[0-9]{4}(?:[ \-]?[0-9]{4}){3}|3[47][0-9]{2}[ \-]?[0-9]{6}[ \-]?[0-9]{5})(?!\p{N})",
     "secret": r"(?<![\p{L}\p{N}])(?=[a-f]*+[0-9])(?=[0-9]*+[a-f])[0-9a-f]{16,}+(?![\p{L}\p{N}])",
-    "name": rf"(?<!\p{{L}})(?=\p{{L}}[^ ]*+ )(?:{TITLE}{WORD}(?:{SURNAME})?|(?=\p{{Lu}})(?:{'|'.join(WOMEN + MEN)})(?:-\p{{Lu}}\p{{Ll}}++)?{SURNAME})",
+    "name": rf"(?<!\p{{L}})(?=[\p{{Lu}}ijmм][^ ]*+ )(?:{TITLE}{WORD}(?:{SURNAME})?|(?=\p{{Lu}})(?:{'|'.join(WOMEN + MEN)})(?:-\p{{Lu}}\p{{Ll}}++)?{SURNAME})",
 }
-ENTITY = "|".join(KINDS.values())
+# Within a word only a number can start, so the first test spares most places the others.
+ENTITY = rf"(?:(?<!\p{{L}})|(?=[+0-9]))(?:{'|'.join(KINDS.values())})"
 SAME_FORM = 8  # tries for a number, address or secret before it gets longer
 # Characters that may stand for each other: digits, vowels and consonants of one script and case.
 ALIKE = (
