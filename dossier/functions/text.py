@@ -43,6 +43,11 @@ def ascii_upper(col: Column) -> Column:
     return F.translate(col, _LOWER_ASCII, _UPPER_ASCII)
 
 
+def ascii_lower(col: Column) -> Column:
+    """Lower-case ASCII letters only, leaving every other character unchanged."""
+    return F.translate(col, _UPPER_ASCII, _LOWER_ASCII)
+
+
 def words(col: Column) -> Column:
     """Underscores read as spaces, for search text."""
     return F.replace(col, F.lit("_"), F.lit(" "))

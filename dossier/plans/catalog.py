@@ -14,7 +14,8 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from dossier.operators import (
-    audits, columns, datasets, external_sources, health, joinable, lineage, metrics, nodes, search, semantics, serving,
+    audits, columns, critical_path, datasets, external_sources, health, joinable, lineage, metrics, nodes, ranking, search,
+    semantics, serving,
 )
 from dossier.sources import configs, envelopes, quarantine
 from dossier.sources.inputs import CatalogInputs, keep_registered
@@ -190,6 +191,10 @@ class CatalogPlan:
         i = self.inputs
         return lineage.dangling_lineage_parents(self.mart_lineage_edges, i.manifest_nodes, i.manifest_sources)
 
+    @cached_property
+    def build_critical_path(self) -> DataFrame:
+        return critical_path.build_critical_path(self.mart_lineage_edges, self.inputs.run_results)
+
     # semantics
 
     @cached_property
@@ -267,6 +272,10 @@ class CatalogPlan:
     def mart_search_entries(self) -> DataFrame:
         return search.mart_search_entries(self.mart_columns, self.published_flat)
 
+    @cached_property
+    def search_catalog(self) -> DataFrame:
+        return ranking.search_catalog(ranking.tag_phrases(self.published_flat), self.mart_search_entries)
+
     # serving
 
     @cached_property

@@ -165,6 +165,11 @@ def mart_search_entries(spark: SparkSession, base: str) -> DataFrame:
     return _stored_mart(spark, base, "mart_search_entries")
 
 
+def search_catalog(spark: SparkSession, base: str) -> DataFrame:
+    """For every tag in use, the published tables and columns that fit it best, ranked."""
+    return _plan(spark, base).search_catalog
+
+
 def _catalog_root(spark: SparkSession) -> str:
     """Where the catalog is published: the setting ``dossier.catalogRoot``, or else ``catalog`` in the checkpoint folder."""
     return spark.conf.get("dossier.catalogRoot", None) or f"{stable_root(spark).rstrip('/')}/catalog"
@@ -205,6 +210,11 @@ def lineage_depth_profile(spark: SparkSession, base: str) -> DataFrame:
     return _plan(spark, base).lineage_depth_profile
 
 
+def build_critical_path(spark: SparkSession, base: str) -> DataFrame:
+    """Per node that ran: how early it can finish, and the longest chain of work through it."""
+    return _plan(spark, base).build_critical_path
+
+
 def source_usage(spark: SparkSession, base: str) -> DataFrame:
     """Per declared source: direct readers, everything downstream of it, and the models among them."""
     return _plan(spark, base).source_usage
