@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dossier.functions.registry_yaml import convert_batches as registry_batches
+from dossier.sources.inputs import keep_registered
 from dossier.sources.tables import INPUT_SCHEMAS, table_path
 
 MANIFEST_SECTIONS = {
@@ -81,6 +82,31 @@ def read_catalog_files(spark: SparkSession, base: str, multi_line: bool = True)
     return _entries(docs, "nodes", "unique_id", "entry")
 
 
+def read_artifact_entries(spark: SparkSession, base: str, registry: DataFrame) -> DataFrame:
+    """Every entry of the registered datasources' artifacts: one row per section and key, its value as JSON text.
+
+    ``artifact`` is ``manifest`` or ``catalog``.  A datasource may keep an
+    artifact as one file of that name or as a folder of files, each a document
+    with a share of the entries; files are read once and in parallel.  Sections
+    that are absent or not an object give no rows.
+    """
+
+    def entries(artifact: str, envelope: str, sections: tuple[str, ...]) -> DataFrame:
+        docs = keep_registered(_read_documents(spark, base, f"dbt/{artifact}.json", envelope, multi_line=True), registry)
+        found = [F.struct(F.lit(s).alias("section"), F.from_json(s, "map<string,variant>").alias("entries")) for s in sections]
+        if "metadata" in sections:
+            docs = docs.withColumn("metadata", F.to_json("metadata"))
+        return (
+            docs.select("datasource", F.explode(F.array(*found)).alias("s"))
+            .select("datasource", F.lit(artifact).alias("artifact"), "s.section", F.explode("s.entries").alias("entry_id", "value"))
+            .withColumn("value_json", F.to_json("value"))
+            .drop("value")
+        )
+
+    manifest_sections = ("metadata", *(section for section, _, _ in MANIFEST_SECTIONS.values()))
+    return entries("manifest", _MANIFEST_ENVELOPE, manifest_sections).unionByName(entries("catalog", _CATALOG_ENVELOPE, ("nodes", "sources")))
+
+
 def _files(spark: SparkSession, location: str, recursive: bool = False) -> DataFrame:
     reader = spark.read.format("binaryFile")
     if recursive:

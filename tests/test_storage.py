@@ -10,7 +10,7 @@ import pytest
 from dossier.operators.datasets import run_metadata
 from dossier.plans.catalog import CatalogPlan
 from dossier.sources.inputs import FrameInputs
-from dossier.sources.storage import read_manifest_files, read_storage, stage_tables
+from dossier.sources.storage import read_artifact_entries, read_manifest_files, read_storage, stage_tables
 from tests.fixtures import GEO_MANIFEST, GEO_TOML, SHOP_MANIFEST, SHOP_TOML, golden_tables, write_tables
 
 REGISTRY_YAML = """datasources:
@@ -107,6 +107,25 @@ def test_truncated_manifest_fails(spark, tmp_path):
         read_manifest_files(spark, str(tmp_path))["manifest_nodes"].collect()
 
 
+def test_entries_of_artifacts_in_one_file_or_many(spark, tmp_path):
+    files = {
+        "a/dbt/manifest.json": json.dumps({"metadata": {"v": 1}, "nodes": {"n.1": {"x": [1, "é"]}, "n 2": None}, "sources": [], "child_map": {"n": []}}),
+        "a/dbt/catalog.json": json.dumps({"nodes": {"n.1": "text"}, "sources": {"s": {}}}, indent=3),
+        "b/dbt/manifest.json/0.json": json.dumps({"metadata": "text", "nodes": {"n.1": {}}}, indent=3),
+        "b/dbt/manifest.json/1.json": json.dumps({"parent_map": {"n.1": ["p"]}, "nodes": {"N.1": 2}}),
+        "unlisted/dbt/manifest.json": json.dumps({"nodes": {"n.1": {}}}),
+    }
+    for name, text in files.items():
+        _write(str(tmp_path / name), text)
+    registry = spark.createDataFrame([("a", None), ("b", None), ("c", None)], "name string, description string")
+    found = [(*r[:4], json.loads(r[4])) for r in read_artifact_entries(spark, str(tmp_path), registry).collect()]
+    assert sorted(found, key=repr) == sorted([
+        ("a", "manifest", "metadata", "v", 1), ("a", "manifest", "nodes", "n.1", {"x": [1, "é"]}), ("a", "manifest", "nodes", "n 2", None),
+        ("a", "catalog", "nodes", "n.1", "text"), ("a", "catalog", "sources", "s", {}),
+        ("b", "manifest", "nodes", "n.1", {}), ("b", "manifest", "nodes", "N.1", 2), ("b", "manifest", "parent_map", "n.1", ["p"]),
+    ], key=repr)
+
+
 def test_text_values_keep_their_quotes(spark, tmp_path):
     """A section or entry that is plain text stays JSON, so parsing it later does not fail."""
     manifest = {"metadata": 'a "b"', "nodes": {"model.a.x": "text", "model.a.y": None}, "sources": [], "parent_map": {"x": ["y"]}}
