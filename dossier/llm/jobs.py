@@ -151,9 +151,11 @@ PAGE_RULES = (("net/", "block"), ("example.net/en/", "allow"), ("example.com/de/
 def page_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Which pages to leave out, by rule or by the words of their address."""
     pages = _table(spark, tables_dir, "pages")
-    split = pages.select("page_id", url_filter.host_of(F.col("url")).alias("host"), url_filter.path_of(F.col("url")).alias("path"))
-    prose = pages.select(F.regexp_replace("html", r"(?s)<[^>]*>", " ").alias("text"))
-    return url_filter.judge(split, url_filter.train(split, prose), url_filter.Rules(PAGE_RULES))
+    prose = F.regexp_replace("html", r"(?s)<[^>]*>", " ")
+    split = pages.select(
+        "page_id", url_filter.host_of(F.col("url")).alias("host"), url_filter.path_of(F.col("url")).alias("path"), prose.alias("text")
+    )
+    return url_filter.judge(split, url_filter.train(split), url_filter.Rules(PAGE_RULES))
 
 
 def surrogate_texts(spark: SparkSession, tables_dir: str) -> DataFrame:

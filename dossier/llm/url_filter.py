@@ -28,12 +28,15 @@ from dossier.session import materialize
 LONGEST = 24  # letters in a word of a host name
 GROUP = 100  # hosts or pages that look up their words together
 NAME = re.compile(r"[^\W\d_]+")
-# Words that mark a host as unwanted; pages on such hosts teach the classifier the rest.
+# Words that mark a host or a page's text as unwanted; such pages teach the classifier the rest.
 UNWANTED = (
     "adult ads banner bet bets betting bingo bonus casino cheap click coupon dating escort farm gambling jackpot "
     "keygen loan loans lottery pharmacy pill pills poker porn replica seo sex slots spam track viagra warez win xxx"
 ).split()
 
+# A text is unwanted from so many of these words on, if they are also such a share of all its words.
+LEAST_UNWANTED, SHARE_UNWANTED = 5, 0.05
+
 
 def host_of(url: Column) -> Column:
     """After the first "://" up to "/", "?", "#" or the end, A to Z lower-cased; empty without one."""
@@ -101,6 +104,12 @@ class Model:
     prior: float
 
 
+def _is_unwanted(text: Column, unwanted: Sequence[str]) -> Column:
+    """Whether a page's running text is full of ``unwanted`` words; false without text."""
+    found = F.regexp_count(F.lower(text), F.lit(rf"(?<!\p{{L}})(?:{'|'.join(map(re.escape, unwanted))})(?!\p{{L}})"))
+    return F.coalesce((found >= LEAST_UNWANTED) & (found >= SHARE_UNWANTED * F.regexp_count(text, F.lit(r"\p{L}+"))), F.lit(False))
+
+
 def _path_words(path: str) -> list[str]:
     return [f"/{w.lower()}" for w in NAME.findall(path)]
 
@@ -146,14 +155,17 @@ def _with_host_words(pages: DataFrame, counts: DataFrame, total: int) -> DataFra
     return pages.join(materialize(hosts.mapInArrow(split, "host string, own array<string>"), "host-words"), "host")
 
 
-def train(pages: DataFrame, texts: DataFrame, unwanted: Sequence[str] = UNWANTED) -> Model:
-    """Learn from all ``pages`` (host, path) and the running text of ``texts`` (text).
+def train(pages: DataFrame, unwanted: Sequence[str] = UNWANTED) -> Model:
+    """Learn from all ``pages`` (host, path, and the page's running text as text).
 
-    All words of the texts, words between hyphens in host names and the
-    ``unwanted`` ones make up the vocabulary for splitting.
+    All words of the texts up to 24 letters, words between hyphens in host
+    names and the ``unwanted`` ones make up the vocabulary for splitting.  Pages
+    count as unwanted if such a word is in their host's name or their text is
+    full of them; what else their addresses hold is learned from them.
     """
     spark = pages.sparkSession
-    words = texts.select(F.explode(F.regexp_extract_all(F.lower("text"), F.lit(r"\p{L}{2,24}"), F.lit(0))).alias("word"))
+    whole_words = F.regexp_extract_all(F.lower("text"), F.lit(r"(?<!\p{L})\p{L}{2,24}(?!\p{L})"), F.lit(0))
+    words = pages.select(F.explode(whole_words).alias("word"))
     parts = pages.filter("host like '%-%'").select(F.explode(F.regexp_extract_all("host", F.lit(r"(?<=-)\p{L}+|\p{L}+(?=-)"), F.lit(0))).alias("word"))
     counts = materialize(words.unionByName(parts).groupBy("word").agg(F.count(F.lit(1)).alias("n")), "word-counts")
     size = counts.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n"), F.count(F.lit(1)).alias("words")).first()
@@ -165,15 +177,15 @@ def train(pages: DataFrame, texts: DataFrame, unwanted: Sequence[str] = UNWANTED
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             seen: Counter = Counter()
-            for own, path in zip(*(c.to_pylist() for c in batch.columns)):
-                label = not bad.isdisjoint(own)
+            for own, path, unwanted_text in zip(*(c.to_pylist() for c in batch.columns)):
+                label = unwanted_text or not bad.isdisjoint(own)
                 seen.update((w, label) for w in own + _path_words(path))
                 seen["", label] += 1
             yield pa.RecordBatch.from_arrays(
                 [pa.array([k[0] for k in seen], pa.string()), pa.array([k[1] for k in seen], pa.bool_()), pa.array(list(seen.values()), pa.int64())], ["word", "bad", "n"]
             )
 
-    read = _with_host_words(pages.select("host", "path"), counts, total).select("own", "path")
+    read = _with_host_words(pages.select("host", "path", _is_unwanted(F.col("text"), unwanted).alias("unwanted")), counts, total).select("own", "path", "unwanted")
     table = materialize(read.mapInArrow(count, "word string, bad boolean, n long").groupBy("word").agg(
         *[F.coalesce(F.sum(F.when(F.col("bad") == b, F.col("n"))), F.lit(0)).alias(c) for c, b in (("bad", True), ("good", False))]
     ), "page-words")
