@@ -103,20 +103,24 @@ class Landmarks:
         return out
 
 
-def _svm(x: np.ndarray, y: np.ndarray, cost: np.ndarray, rounds: int = 40) -> np.ndarray:
-    """Linear machine with squared hinge loss, by Newton's method with shortened steps."""
+def _svm(x: np.ndarray, toxic: np.ndarray, clean: np.ndarray, rounds: int = 40) -> np.ndarray:
+    """Linear machine with squared hinge loss, by Newton's method with shortened steps.
+
+    Each row is an example of both sides, with the costs ``toxic`` and ``clean``.
+    """
 
     def loss(weights: np.ndarray) -> float:
-        return float(weights @ weights + cost @ np.maximum(0, 1 - y * (x @ weights)) ** 2)
+        side = x @ weights
+        return float(weights @ weights + toxic @ np.maximum(0, 1 - side) ** 2 + clean @ np.maximum(0, 1 + side) ** 2)
 
     weights, now = np.zeros(x.shape[1]), loss(np.zeros(x.shape[1]))
     for _ in range(rounds):
-        active = y * (x @ weights) < 1
-        curve, slope = np.eye(x.shape[1]), np.zeros(x.shape[1])
-        for rows in np.array_split(np.flatnonzero(active), 1 + active.sum() // 2000):  # copies of a part only
-            own = x[rows] * cost[rows, None]
-            curve += own.T @ x[rows]
-            slope += own.T @ y[rows]
+        side = x @ weights
+        up, down = toxic * (side < 1), clean * (side > -1)
+        curve, slope = np.eye(x.shape[1]), x.T @ (up - down)
+        for k in range(0, len(x), 1000):  # copies of a part only
+            part = x[k : k + 1000]
+            curve += (part * (up + down)[k : k + 1000, None]).T @ part
         step = np.linalg.solve(curve, slope) - weights
         while (after := loss(weights + step)) > now and np.abs(step).max() > 1e-6:
             step = step / 2
@@ -153,13 +157,12 @@ def _fit_words(words: list[str], toxic: np.ndarray, trust: np.ndarray, landmarks
     most = 3 * landmarks // 4
     chosen = [*order[:most], *order[most :: max(1, 4 * len(order) // landmarks)]][:landmarks]
     marks = Landmarks([words[k] for k in chosen])
-    near = np.concatenate([marks.kernel([w[:WINDOW] for w in words[k : k + 4000]]) for k in range(0, len(words), 4000)])
-    near = near.astype(np.float64)
-    values, axes = np.linalg.eigh(near[chosen])
+    values, axes = np.linalg.eigh(marks.kernel([words[k][:WINDOW] for k in chosen], 100).astype(np.float64))
     root = axes[:, values > 1e-3] / np.sqrt(values[values > 1e-3])
-    x = np.hstack([near @ root, np.ones((len(words), 1))])
-    sides = np.repeat([1.0, -1.0], len(words))
-    found = _svm(np.vstack([x, x]), sides, COST * np.concatenate([toxic * trust, (1 - toxic) * trust]))
+    x = np.ones((len(words), root.shape[1] + 1))
+    for k in range(0, len(words), 1000):  # the whole kernel is never held beside x
+        x[k : k + 1000, :-1] = marks.kernel([w[:WINDOW] for w in words[k : k + 1000]], 100) @ root
+    found = _svm(x, COST * toxic * trust, COST * (1 - toxic) * trust)
     return Model(marks, (root @ found[:-1]).astype(np.float32), float(found[-1]), np.zeros(TOP + 1))
 
 

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import random
+import tracemalloc
 from collections import Counter
 
+import numpy as np
 import pyarrow.parquet as pq
 
 import corpus_pipeline
@@ -90,3 +92,13 @@ def test_insults_late_in_long_words_are_learned(spark):
     model = toxicity.train(spark.createDataFrame(rows, "doc_id long, text string, toxic int"))
     bad, *good = model.words([INSULT, *prose(rng, 30).split()])
     assert bad > max(good)
+
+
+def test_training_holds_one_table_of_its_words():
+    rng = np.random.default_rng(1)
+    words = ["".join(w) for w in rng.choice(list("abcdefghijklmnop"), (8000, 9))]
+    tracemalloc.start()
+    toxicity._fit_words(words, rng.random(8000), rng.random(8000), 256)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 2.5 * 8000 * 257 * 8
