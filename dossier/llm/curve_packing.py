@@ -11,7 +11,7 @@ split into sequences whose lengths are powers of two.
 from __future__ import annotations
 
 import os
-import re
+import string
 import zlib
 from bisect import bisect_right
 from collections.abc import Iterator
@@ -19,6 +19,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -28,46 +29,68 @@ from dossier.session import materialize
 HASHED = 1024  # length of a document's vector of hashed token counts
 DIMENSIONS = 4
 BITS = 10  # cells along each dimension: 2 ** BITS
+PART_BYTES = 8_000_000  # of documents are tokenized at once
 RANGE_TOKENS = 4_000_000  # about so many tokens lie in one range of the curve
+_SPACE = r"[\pZ\x09-\x0D\x1C-\x1F\x{85}]"
 # Only in such runs of white space, or before a special token, could a token reach beyond a space or line break.
-_LONG_RUN = re.compile(r"\s\s(?:\s|\Z)|<\||\0")
+_LONG_RUN = rf"{_SPACE}{{2}}(?:{_SPACE}|\z)|<\||\x00"
 
 
 class ChunkIds(dict):
     """Token ids of chunks of text that begin with a space or line break, as packed integers.
 
     A byte-level tokenizer joins no characters across the place before a space
-    or line break unless white space surrounds it, nor between letters and a
-    full stop or comma, so a text's ids are those of its chunks in turn.  The
-    table starts anew when it is full, which costs time only.
+    or line break unless white space surrounds it, so a text's ids are those of
+    its chunks in turn.  The table starts anew when it is full, which costs time only.
     """
 
     def __init__(self, path: str, most: int = 1_000_000):
         from tokenizers import Tokenizer
 
         self.tokenizer, self.most = Tokenizer.from_file(path), most
-        self.kind = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
-
-    def encode(self, text: str) -> bytes:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, self.kind).tobytes()
-
-    def __missing__(self, chunk: str) -> bytes:
-        if chunk[0] == "\n" and len(chunk) > 1:
-            ids = self["\n"] + self[chunk[1:]]
-        elif chunk[-1] in ".," and chunk[:-1].lstrip(" ").isalpha():
-            ids = self[chunk[:-1]] + self[chunk[-1]]
-        else:
-            ids = self.encode(chunk)
-        if len(self) >= self.most:
-            self.clear()
-        self[chunk] = ids
-        return ids
-
-    def of(self, text: str) -> bytes:
-        if not text or _LONG_RUN.search(text):
-            return self.encode(text)
-        chunks = text.replace(" ", "\0 ").replace("\n", "\0\n").split("\0")
-        return b"".join(map(self.__getitem__, chunks if chunks[0] else chunks[1:]))
+        size = self.tokenizer.get_vocab_size()
+        self.kind = np.dtype("<u2" if size <= 1 << 16 else "<u4")
+        self.widths = np.array([len(self.tokenizer.id_to_token(k) or "") for k in range(size)])  # bytes of text by id
+
+    def encode(self, text: str) -> np.ndarray:
+        found = self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0]
+        return np.array(found.ids, self.kind)
+
+    def learn(self, chunks: list[str]) -> None:
+        """Add chunks; those that touch each other like words in a text are tokenized at once."""
+        stems = {c: stem for c in chunks if (stem := c.rstrip(string.punctuation)) != c and stem[:1] == " " and stem[1:].isalpha()}
+        wanted = set(chunks).difference(stems).union(stems.values(), (c[len(stem) :] for c, stem in stems.items())).difference(self)
+        words = [c for c in wanted if c[:1] in (" ", "\n") and not c[-1].isspace()]
+        ids = self.encode("".join(words))
+        ends = np.searchsorted(np.cumsum(self.widths[ids]), np.cumsum([len(c.encode()) for c in words])) + 1
+        at, packed = [0, *(ends * self.kind.itemsize).tolist()], ids.tobytes()
+        self.update(zip(words, (packed[i:j] for i, j in zip(at, at[1:]))))
+        self.update((c, self.encode(c).tobytes()) for c in wanted.difference(words))
+        self.update((c, self[stem] + self[c[len(stem) :]]) for c, stem in stems.items())  # no token holds letters and marks
+
+    def of(self, texts: pa.Array) -> list[bytes]:
+        """The ids of each text; a null has none."""
+        texts = pc.fill_null(texts, "")
+        whole = pc.match_substring_regex(texts, _LONG_RUN)
+        marked = pc.replace_substring(pc.replace_substring(pc.if_else(whole, "", texts), " ", "\0 "), "\n", "\0\n")
+        split = pc.split_pattern(marked, "\0")
+        chunks = split.flatten().dictionary_encode()
+        names = chunks.dictionary.to_numpy(zero_copy_only=False).tolist()
+        ids = list(map(self.get, names))
+        if fresh := [c for c, known in zip(names, ids) if known is None]:
+            if len(self) + len(fresh) > self.most:
+                self.clear()
+            self.learn(fresh)
+            ids = [self[c] if known is None else known for c, known in zip(names, ids)]
+        parts = pa.array(ids, pa.large_binary()).take(chunks.indices)
+        _, ends, packed = parts.buffers()
+        chunk_ends = np.concatenate(([0], np.cumsum(pc.list_value_length(split).to_numpy())))
+        cuts = np.frombuffer(ends, np.int64)[chunk_ends].tolist() if len(parts) else [0] * (len(texts) + 1)
+        packed = packed.to_pybytes() if packed else b""
+        found = [packed[i:j] for i, j in zip(cuts, cuts[1:])]
+        for k in np.flatnonzero(whole.to_numpy(zero_copy_only=False)):
+            found[k] = self.encode(texts[k].as_py()).tobytes()
+        return found
 
 
 def _chunk_ids(path: str) -> ChunkIds:
@@ -112,9 +135,10 @@ def place_documents(docs: DataFrame, tokenizer_path: str, id_col: str, text_col:
         hashed = (np.arange(1 << 16 if table.kind.itemsize == 2 else table.tokenizer.get_vocab_size()) * 2654435761 >> 12) % HASHED
         end = np.array([end_id], table.kind).tobytes()
         for batch in batches:
-            for at in range(0, len(batch), 500):  # long texts make large batches
-                part = batch.slice(at, 500)
-                ids = [table.of(text.as_py() or "") + end for text in part.column(1)]
+            rows = max(1, min(2000, len(batch) * PART_BYTES // max(1, batch.nbytes)))  # long texts make large batches
+            for at in range(0, len(batch), rows):
+                part = batch.slice(at, rows)
+                ids = [found + end for found in table.of(part.column(1))]
                 counts = np.stack([np.bincount(hashed[np.frombuffer(i, table.kind)], minlength=HASHED) for i in ids])
                 vectors = np.sqrt(counts)
                 places = vectors / np.linalg.norm(vectors, axis=1, keepdims=True) @ projection

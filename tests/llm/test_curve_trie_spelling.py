@@ -10,6 +10,7 @@ import zlib
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from dossier.llm import curve_packing, prefix_trie, spelling
@@ -65,6 +66,23 @@ def test_sequences_hold_every_token_once(spark, monkeypatch):
     assert curve_packing.pack_along_curve(docs.limit(0), path).count() == 0
 
 
+def test_new_words_are_tokenized_together(monkeypatch):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    table, calls = curve_packing.ChunkIds(path, most=4000), []
+    whole = table.tokenizer.encode
+    rng = random.Random(5)
+    marks = [" ", "\n", "\t", "\u3000", "\x1c", "\x85", "\0", "<|", "<|endoftext|>", "a", "B", "é", "'s", "'", "1", "23", ".", ",", "...", "日本", "word", "-"]
+    texts = ["".join(rng.choices(marks, k=rng.randint(0, 12))) for _ in range(5000)] + ["", None]
+    for k in range(0, len(texts), 500):
+        for text, found in zip(texts[k : k + 500], table.of(pa.array(texts[k : k + 500], pa.string()))):
+            assert found == np.array(whole(text or "", add_special_tokens=False).ids, table.kind).tobytes()
+    encode = table.encode
+    monkeypatch.setattr(table, "encode", lambda text: calls.append(text) or encode(text))
+    words = ["".join(rng.choices("abcdefgh", k=9)) for _ in range(3000)]
+    assert table.of(pa.array([" ".join(words)])) == [np.array(whole(" ".join(words)).ids, table.kind).tobytes()]
+    assert len(calls) < 10
+
+
 def tree(conversations):
     members, children = defaultdict(list), defaultdict(list)
     for c, turns in conversations.items():
