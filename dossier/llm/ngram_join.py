@@ -12,20 +12,21 @@ never left out.  Empty words and common passages go that way.
 Equal sets are merged first.  Among documents that share a sketch word, all are
 first compared with one hub; those that link to it need no further comparison
 with each other.  Where a group still holds several components, documents of
-different components are compared by their sketches.  Only pairs that sketches
-do not rule out have their shingles fetched, and the exact rule decides.
+different components are compared by their sketches, in large groups after a
+second hub.  Only documents that sketches do not rule out have their shingles
+fetched, and the exact rule decides.  Large groups give no list of their pairs,
+only as many as it takes to connect their documents.
 """
 
 from __future__ import annotations
 
 import functools
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_type
 
 from dossier.llm.components import components
 from dossier.llm.worker_tables import drop_tables
@@ -36,6 +37,7 @@ BAND = 1.4  # a size band ends at this many times its start
 BAND_AT = 57  # lowest bit of the band in a key
 SMALL_GROUP = 24  # documents under one key whose pairs are listed
 CELL = 2000  # documents in one share of a larger group
+CELL_SHINGLES = 2_000_000  # shingles in one share where whole sets are compared
 KEYS_PER_CORE = 4_000_000  # join keys handled at once, for each core of the cluster
 SEND_IDS = 1_000_000  # up to so many rows of ids or keys go to every executor instead of shuffling what they select
 
@@ -222,68 +224,143 @@ def _near_in_small(members: DataFrame, sketches: DataFrame, percent: int) -> Dat
     return _near(_with_both(pairs, sketches), percent)
 
 
+def _in_cells(rows: DataFrame, shares: Column) -> DataFrame:
+    """Deal a group's documents into shares; each two shares, and each with itself, meet in one cell (i, j)."""
+    dealt = rows.withColumn("own", F.pmod(F.xxhash64("id"), shares))
+    other = F.explode(F.sequence(F.lit(0).cast("long"), shares - 1))
+    return dealt.withColumn("other", other).select(
+        *rows.columns, "own", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j")
+    )
+
+
+def _connecting(
+    table: pa.Table,
+    n: np.ndarray,
+    sketches: list[np.ndarray],
+    percent: int,
+    group: np.ndarray,
+    fits: Callable[[int, int], bool],
+) -> pa.Table:
+    """Pairs of a cell that connect what near pairs of different parts connect.
+
+    Near are those that sketches do not rule out and that fit.  Rows of one ``group`` count as connected.
+    """
+    own, low, high = (table.column(k).to_numpy() for k in ("own", "i", "j"))
+    _, part = np.unique(table.column("part").to_pylist(), return_inverse=True)
+    size = min(map(len, sketches))
+    sketch = np.stack([_fold(x, size) for x in sketches])
+    second = np.flatnonzero(own == high)
+    right, found = sketch[second], []
+    for k in np.flatnonzero(own == low):
+        start = np.searchsorted(second, k, "right") if low[k] == high[k] else 0  # each pair once
+        others = second[start:]
+        differ = np.bitwise_count(right[start:] ^ sketch[k]).sum(1, dtype=np.int64)
+        near = differ * (100 + percent) <= (n[others] + n[k]) * (100 - percent)
+        for x in others[near & (part[others] != part[k]) & (group[others] != group[k])]:
+            if group[x] != group[k] and fits(k, x):
+                found.append((k, x))
+                group[group == group[x]] = group[k]
+    ids = table.column("id")
+    a, b = (ids.take(pa.array([pair[end] for pair in found], pa.int64())) for end in (0, 1))
+    return pa.table({"a": a, "b": b})
+
+
 def _near_in_large(members: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
-    """The same for keys with many documents, which mostly share a common passage and no more.
+    """Pairs that connect each document with all near ones of other parts, for keys with many documents.
 
-    Their pairs never become rows: a key's documents are dealt into shares of
-    about ``CELL`` rows, a task holds two shares and compares their sketches.
+    These mostly share a common passage and no more.  A key's documents are
+    dealt into shares of about ``CELL`` rows, a task holds two shares and
+    compares their sketches.  It returns fewer pairs than it holds documents,
+    and a pair only under the smallest key that its documents share.
     """
 
     def compare(table: pa.Table) -> pa.Table:
-        own, low, high = (table.column(k).to_numpy() for k in ("own", "i", "j"))
-        ids, parts = (table.column(k).to_pylist() for k in ("id", "part"))
-        _, part = np.unique(parts, return_inverse=True)
-        n = table.column("n").to_numpy()
+        smaller = [set(x) for x in table.column("smaller").to_pylist()]
         sketches = [np.frombuffer(x, np.uint64) for x in table.column("sketch").to_pylist()]
-        size = min(map(len, sketches))
-        sketch = np.stack([_fold(x, size) for x in sketches])
-        second = np.flatnonzero(own == high)
-        right, found = sketch[second], []
-        for k in np.flatnonzero(own == low):
-            start = np.searchsorted(second, k, "right") if low[k] == high[k] else 0  # each pair once
-            others = second[start:]
-            differ = np.bitwise_count(right[start:] ^ sketch[k]).sum(1, dtype=np.int64)
-            near = differ * (100 + percent) <= (n[others] + n[k]) * (100 - percent)
-            found += [(ids[k], ids[x]) for x in others[near & (part[others] != part[k])]]
-        found = [(min(x), max(x)) for x in found]
-        return pa.table({"a": pa.array([x[0] for x in found], kind), "b": pa.array([x[1] for x in found], kind)})
+        return _connecting(
+            table, table.column("n").to_numpy(), sketches, percent, np.arange(len(sketches)),
+            lambda k, x: smaller[k].isdisjoint(smaller[x]),
+        )
 
     name = members.schema["id"].dataType.simpleString()
-    kind = to_arrow_type(members.schema["id"].dataType)
-    shares = F.ceil(F.col("rows") / CELL)
-    cells = members.join(sketches, "id").withColumn("own", F.pmod(F.xxhash64("id"), shares)).withColumn(
-        "other", F.explode(F.sequence(F.lit(0).cast("long"), shares - 1))
-    ).select("key", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "own", "id", "part", "n", "sketch")
+    keys = members.groupBy("id").agg(F.collect_set("key").alias("keys"))
+    rows = members.join(keys.join(sketches, "id"), "id").select(
+        "key", "id", "part", "n", "sketch", "rows", F.filter("keys", lambda k: k < F.col("key")).alias("smaller")
+    )
+    cells = _in_cells(rows, F.ceil(F.col("rows") / CELL)).drop("rows")
     return cells.groupBy("key", "i", "j").applyInArrow(compare, f"a {name}, b {name}")
 
 
-def _linked(pairs: DataFrame, docs: DataFrame, id_col: str, text_col: str, words: int, percent: int) -> DataFrame:
-    """The pairs that are alike enough, by their whole shingle sets."""
+def _alike(one: np.ndarray, two: np.ndarray, percent: int) -> bool:
+    union = len(np.union1d(one, two))
+    return 100 * (len(one) + len(two) - union) >= percent * union
+
+
+def _shingle_sets(ids: DataFrame, docs: DataFrame, id_col: str, text_col: str, words: int) -> DataFrame:
+    """(id, set) of the documents with these stored ids, stored."""
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = [shingles(text.as_py(), words).tobytes() for text in batch.column(1)]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, pa.binary())], ["id", "set"])
 
+    kind = docs.schema[id_col].dataType.simpleString()
+    wanted = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text")).join(
+        _sent(ids), "id", "left_semi"
+    )
+    return materialize(wanted.mapInArrow(sets, f"id {kind}, set binary"), "shingle-sets")
+
+
+def _linked(pairs: DataFrame, docs: DataFrame, id_col: str, text_col: str, words: int, percent: int) -> DataFrame:
+    """The pairs that are alike enough, by their whole shingle sets."""
+
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            alike = []
-            for one, two in zip(batch.column(2), batch.column(3)):
-                one, two = (np.frombuffer(x.as_buffer(), np.uint64) for x in (one, two))
-                union = len(np.union1d(one, two))
-                alike.append(100 * (len(one) + len(two) - union) >= percent * union)
+            alike = [
+                _alike(*(np.frombuffer(x.as_buffer(), np.uint64) for x in both), percent)
+                for both in zip(batch.column(2), batch.column(3))
+            ]
             yield batch.select([0, 1]).filter(pa.array(alike, pa.bool_()))
 
     kind = docs.schema[id_col].dataType.simpleString()
     ids = materialize(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct(), "linked-ids")
-    wanted = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text")).join(
-        _sent(ids), "id", "left_semi"
-    )
-    stored = materialize(wanted.mapInArrow(sets, f"id {kind}, set binary"), "shingle-sets")
-    both = _with_both(pairs, stored).select("a", "b", "a_set", "b_set")
+    both = _with_both(pairs, _shingle_sets(ids, docs, id_col, text_col, words)).select("a", "b", "a_set", "b_set")
     return both.mapInArrow(compare, f"a {kind}, b {kind}").distinct()
 
 
+def _links_within(
+    groups: DataFrame, docs: DataFrame, id_col: str, text_col: str, words: int, percent: int
+) -> DataFrame:
+    """Pairs that are alike enough and connect all parts that such pairs connect, from the stored (id, part, group)."""
+
+    def compare(table: pa.Table) -> pa.Table:
+        sets = [np.frombuffer(x, np.uint64) for x in table.column("set").to_pylist()]
+        sketches = [np.frombuffer(_sketch(x), np.uint64) for x in sets]
+        _, connected = np.unique(table.column("part").to_pylist(), return_inverse=True)
+        return _connecting(
+            table, np.array([len(x) for x in sets]), sketches, percent, connected,
+            lambda k, x: _alike(sets[k], sets[x], percent),
+        )
+
+    name = groups.schema["id"].dataType.simpleString()
+    rows = groups.join(_shingle_sets(groups.select("id"), docs, id_col, text_col, words), "id")
+    shares = F.ceil(F.greatest(F.count(F.lit(1)) / CELL, F.sum(F.length("set")) / 8 / CELL_SHINGLES, F.lit(1)))
+    cells = _in_cells(rows.join(rows.groupBy("group").agg(shares.alias("shares")), "group"), F.col("shares")).drop("shares")
+    return cells.groupBy("group", "i", "j").applyInArrow(compare, f"a {name}, b {name}")
+
+
+def _open_groups(members: DataFrame, hubs: DataFrame, links: DataFrame) -> DataFrame:
+    """(key, id, part, rows) of keys whose documents besides the hub are not all connected by ``links`` yet."""
+    parts = components(links).select(F.col("node").alias("id"), "component")
+    rest = members.join(hubs, "key").filter("id <> hub").join(parts, "id", "left").select(
+        "id", "key", F.coalesce("component", "id").alias("part")
+    )
+    open_ = rest.groupBy("key").agg(
+        F.count(F.lit(1)).alias("rows"), F.min("part").alias("one"), F.max("part").alias("two")
+    ).filter("one < two").select("key", "rows")
+    return materialize(rest.join(open_, "key"), "open-groups")
+
+
 def near_copies(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", words: int = 5, percent: int = 80
 ) -> DataFrame:
@@ -316,19 +393,27 @@ def _near_copies(docs: DataFrame, id_col: str, text_col: str, words: int, percen
     near = materialize(_near(_with_both(pairs, sketches), percent), "near-hubs")
     links = materialize(_linked(near, docs, id_col, text_col, words, percent), "hub-links")
 
-    parts = components(links).select(F.col("node").alias("id"), "component")
-    rest = members.join(hubs, "key").filter("id <> hub").join(parts, "id", "left").select(
-        "id", "key", F.coalesce("component", "id").alias("part")
+    rest = _open_groups(members, hubs, links)
+    large = rest.filter(F.col("rows") > SMALL_GROUP)
+    # A second hub differs from key to key, so a document of a large group meets many.
+    hubs = materialize(large.groupBy("key").agg(F.min_by(F.struct("id", "part"), F.xxhash64("key", "id")).alias("hub")), "hubs")
+    pairs = large.join(hubs, "key").filter("part <> hub.part").select(
+        F.least("id", "hub.id").alias("a"), F.greatest("id", "hub.id").alias("b")
     )
-    open_ = rest.groupBy("key").agg(
-        F.count(F.lit(1)).alias("rows"), F.min("part").alias("one"), F.max("part").alias("two")
-    ).filter("one < two").select("key", "rows")
-    rest = materialize(rest.join(open_, "key"), "open-groups")
     near = _near_in_small(rest.filter(F.col("rows") <= SMALL_GROUP), sketches, percent).unionByName(
-        _near_in_large(rest.filter(F.col("rows") > SMALL_GROUP), sketches, percent)
+        _near(_with_both(pairs.distinct(), sketches), percent)
     )
     near = materialize(near.distinct(), "near-others")
     links = links.unionByName(materialize(_linked(near, docs, id_col, text_col, words, percent), "other-links"))
+
+    rest = _open_groups(large.select("id", "key"), hubs.select("key", "hub.id").toDF("key", "hub"), links)
+    near = materialize(_near_in_large(rest, sketches, percent), "near-in-large")
+    if not near.isEmpty():
+        groups = components(near).select(F.col("node").alias("id"), F.col("component").alias("group"))
+        groups = materialize(groups.join(rest.select("id", "part").distinct(), "id"), "near-groups")
+        links = links.unionByName(
+            materialize(_links_within(groups, docs, id_col, text_col, words, percent), "links-in-large")
+        )
     found = components(links)
 
     named = classes.join(found, F.col("first") == F.col("node"), "left").select(
